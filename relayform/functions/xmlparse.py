@@ -89,7 +89,8 @@ def _strip_prolog(text: str) -> str:
 def _parse(text: str, keep_nodes: bool):
     """Parse one document; return the wrapper node and, optionally, a flat element list."""
     body = _strip_prolog(text)
-    stack = [_Node(_WRAPPER, [])]
+    holder = _Node(_WRAPPER, [])
+    stack = []
     flat = []
     counter = [0]
 
@@ -103,11 +104,14 @@ def _parse(text: str, keep_nodes: bool):
             else:
                 trimmed = chunk.strip(XML_SPACE)
                 if trimmed:
-                    if len(stack) == 1:
+                    if node is holder:
                         raise BadXml("text outside the root element")
                     node.items.append(("content", trimmed))
 
     def start(name, attrs):
+        if not stack:  # the wrapper element itself
+            stack.append(holder)
+            return
         parent = stack[-1]
         flush(parent)
         parent.children += 1
@@ -122,7 +126,8 @@ def _parse(text: str, keep_nodes: bool):
     def end(name):
         node = stack.pop()
         flush(node)
-        stack[-1].items.append((name, node))
+        if stack:
+            stack[-1].items.append((name, node))
 
     def chars(data):
         node = stack[-1]
@@ -133,7 +138,7 @@ def _parse(text: str, keep_nodes: bool):
     def cdata_start():
         node = stack[-1]
         flush(node)
-        if len(stack) == 1:
+        if node is holder:
             raise BadXml("CDATA outside the root element")
         node.cdata = True
 
@@ -158,7 +163,7 @@ def _parse(text: str, keep_nodes: bool):
         parser.Parse("<" + _WRAPPER + ">" + body + "</" + _WRAPPER + ">", True)
     except xml.parsers.expat.ExpatError as exc:
         raise BadXml("malformed XML: " + xml.parsers.expat.ErrorString(exc.code)) from None
-    return stack[0], flat
+    return holder, flat
 
 
 def _accumulate(obj: dict, key: str, value, grown: set) -> None:
