@@ -49,6 +49,12 @@ NCNAME_JAVA = (
     f"[{_java_class(_NC_START + NAME_EXTRA_RANGES)}]*\\z"
 )
 
+# RE2 (DuckDB) pattern for a whole XML name, used with a full-match function.
+XML_NAME_RE2 = (
+    f"[{_java_class(NAME_START_RANGES)}]"
+    f"[{_java_class(NAME_START_RANGES + NAME_EXTRA_RANGES)}]*"
+)
+
 _XML_NAME_PY = re.compile(
     f"[{_python_class(NAME_START_RANGES)}]"
     f"[{_python_class(NAME_START_RANGES + NAME_EXTRA_RANGES)}]*"

@@ -21,6 +21,33 @@ STAGES = [
 ]
 
 
+# One row per stored record (DuckDB SQL over xml_messages; copies are equal in every column).
+DEDUPE_REDELIVERIES_SQL = """
+SELECT DISTINCT key, value, topic, "partition", "offset", "timestamp", headers, timestamp_type FROM xml_messages
+"""
+
+# Latest record per (topic, partition, key), tombstones deleting keys (DuckDB SQL over json_messages).
+LATEST_VALUE_PER_KEY_SQL = """
+SELECT topic, "partition", key, "offset", "timestamp", value FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS rn
+  FROM json_messages WHERE key IS NOT NULL
+) WHERE rn = 1 AND value IS NOT NULL
+"""
+
+# Ten busiest non-null keys per topic and their share (DuckDB SQL over xml_messages).
+HOT_KEYS_TOP10_SQL = """
+WITH c AS (SELECT topic, key, count(*) AS messages FROM xml_messages GROUP BY topic, key),
+t AS (SELECT topic, sum(messages) AS topic_rows FROM c GROUP BY topic),
+r AS (
+  SELECT topic, key, messages,
+         row_number() OVER (PARTITION BY topic ORDER BY messages DESC, key ASC) AS rank
+  FROM c WHERE key IS NOT NULL
+)
+SELECT r.topic, CAST(r.rank AS INTEGER) AS rank, r.key, r.messages, r.messages / t.topic_rows AS share
+FROM r JOIN t USING (topic) WHERE r.rank <= 10
+"""
+
+
 def _read(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return read_messages(spark, table_path(tables, name))
 

@@ -18,6 +18,44 @@ from relayform.sources.topics import decode_messages, read_messages, table_path
 
 CONVERTED_COLUMNS = ["key", "topic", "partition", "offset", "value", "bad"]
 
+# Envelopes with j, the value when it is valid JSON, and ok, whether it is an object
+# without duplicate top-level keys (DuckDB SQL over mq_envelopes).
+_DUCKDB_ENVELOPES = """(
+  SELECT *, coalesce(json_type(j) = 'OBJECT' AND len(json_keys(j)) = len(list_distinct(json_keys(j))), false) AS ok
+  FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM mq_envelopes)
+)"""
+
+# The top-level string field XML of each envelope, strictly (DuckDB SQL over mq_envelopes).
+EXTRACT_FIELD_SQL = f"""
+SELECT key, topic, "partition", "offset",
+  CASE WHEN ok AND json_type(j, '$.XML') = 'VARCHAR' THEN json_extract_string(j, '$.XML') END AS value,
+  value IS NOT NULL AND NOT (ok AND coalesce(json_type(j, '$.XML') = 'VARCHAR', false)) AS bad
+FROM {_DUCKDB_ENVELOPES}
+"""
+
+# Order id and trace id of each envelope, strings only (DuckDB SQL over mq_envelopes).
+EXTRACT_TRACE_IDS_SQL = f"""
+SELECT key, topic, "partition", "offset",
+  CASE WHEN ok AND json_type(j, '$.ORDER_ID') = 'VARCHAR' THEN json_extract_string(j, '$.ORDER_ID') END AS order_id,
+  CASE WHEN ok AND json_type(j, '$.TRACEY_ID') = 'VARCHAR' THEN json_extract_string(j, '$.TRACEY_ID') END AS trace_id
+FROM {_DUCKDB_ENVELOPES}
+"""
+
+# Trace and span id of the last b3 header of each XML message (DuckDB SQL over xml_messages).
+EXTRACT_TRACE_HEADERS_SQL = """
+SELECT key, topic, "partition", "offset",
+  split_part(b3, '-', 1) AS trace_id,
+  CASE WHEN len(string_split(b3, '-')) > 1 THEN string_split(b3, '-')[2] END AS span_id
+FROM (
+  SELECT *, decode(list_filter(headers, lambda h: h.key = 'b3')[-1].value) AS b3 FROM xml_messages
+)
+"""
+
+# The stored XML topic, every stored copy (DuckDB SQL).
+READ_MESSAGES_SQL = """
+SELECT key, value, topic, "partition", "offset", "timestamp", headers, timestamp_type FROM xml_messages
+"""
+
 
 def _converted(spark: SparkSession, tables: str, table: str, conversion: C.Conversion) -> DataFrame:
     df = read_messages(spark, table_path(tables, table))
