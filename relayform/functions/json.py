@@ -145,18 +145,8 @@ def check_outer_node(outer_node):
     return outer_node
 
 
-def json_to_xml(col: Column | str, outer_node: str | None = None) -> Column:
-    """struct<value, reason>: JSON messages as XML, no declaration, no added root.
-
-    Each key becomes an element, arrays repeat their element, ``content``
-    gives the parent's text, and nothing becomes an attribute.  With an outer
-    node the fragment is wrapped in that element.
-    """
-    outer = check_outer_node(outer_node)
-    c = _col(col)
-    obj = parse_object(c)
-    norm = F.to_json(obj)
-    reason = F.when(c.isNull(), F.lit(None)).when(obj.isNull(), F.lit(MALFORMED)).otherwise(xml_unsafe_reason(norm))
+def write_xml(obj: Column, outer: str | None = None) -> Column:
+    """XML text of a variant object already checked by :func:`xml_unsafe_reason`."""
     written = F.to_xml(
         F.struct(obj.alias(_FIELD)),
         {
@@ -170,5 +160,20 @@ def json_to_xml(col: Column | str, outer_node: str | None = None) -> Column:
     inner = F.regexp_replace(written, r"\A<r><w/></r>\s*\z|\A<r><w>|</w></r>\s*\z", "")
     if outer is not None:
         inner = F.concat(F.lit(f"<{outer}>"), inner, F.lit(f"</{outer}>"))
-    value = F.when(c.isNotNull() & reason.isNull(), inner)
+    return inner
+
+
+def json_to_xml(col: Column | str, outer_node: str | None = None) -> Column:
+    """struct<value, reason>: JSON messages as XML, no declaration, no added root.
+
+    Each key becomes an element, arrays repeat their element, ``content``
+    gives the parent's text, and nothing becomes an attribute.  With an outer
+    node the fragment is wrapped in that element.
+    """
+    outer = check_outer_node(outer_node)
+    c = _col(col)
+    obj = parse_object(c)
+    norm = F.to_json(obj)
+    reason = F.when(c.isNull(), F.lit(None)).when(obj.isNull(), F.lit(MALFORMED)).otherwise(xml_unsafe_reason(norm))
+    value = F.when(c.isNotNull() & reason.isNull(), write_xml(obj, outer))
     return F.struct(value.alias("value"), reason.alias("reason"))

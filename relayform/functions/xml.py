@@ -21,6 +21,7 @@ CONVERTED = T.StructType(
 )
 
 ATTRIBUTE = T.StructType([T.StructField("name", T.StringType()), T.StructField("value", T.StringType())])
+KID = T.StructType([T.StructField("name", T.StringType()), T.StructField("id", T.IntegerType())])
 ELEMENT = T.StructType(
     [
         T.StructField("id", T.IntegerType()),
@@ -29,6 +30,7 @@ ELEMENT = T.StructType(
         T.StructField("attrs", T.ArrayType(ATTRIBUTE)),
         T.StructField("text", T.StringType()),
         T.StructField("children", T.IntegerType()),
+        T.StructField("kids", T.ArrayType(KID)),
     ]
 )
 ELEMENTS = T.StructType(
@@ -43,6 +45,7 @@ SHAPE_FACT = T.StructType(
 )
 
 _PA_ATTR = pa.struct([("name", pa.string()), ("value", pa.string())])
+_PA_KID = pa.struct([("name", pa.string()), ("id", pa.int32())])
 _PA_ELEMENT = pa.struct(
     [
         ("id", pa.int32()),
@@ -51,6 +54,7 @@ _PA_ELEMENT = pa.struct(
         ("attrs", pa.list_(_PA_ATTR)),
         ("text", pa.string()),
         ("children", pa.int32()),
+        ("kids", pa.list_(_PA_KID)),
     ]
 )
 _PA_FACT = pa.struct([("path", pa.string()), ("is_array", pa.bool_()), ("is_object", pa.bool_())])
@@ -82,8 +86,9 @@ def _xml_elements_udf(values: pa.Array) -> pa.Array:
                     "attrs": [{"name": an, "value": av} for an, av in attrs],
                     "text": t,
                     "children": c,
+                    "kids": [{"name": kn, "id": ki} for kn, ki in kids],
                 }
-                for i, p, n, attrs, t, c in els
+                for i, p, n, attrs, t, c, kids in els
             ]
         rows.append(els)
         errors.append(e)
@@ -117,6 +122,9 @@ def xml_to_json(col: Column | str) -> Column:
 def xml_elements(col: Column | str) -> Column:
     """struct<elements, error>: every element of the document as a flat row.
 
+    Element ``i`` sits at position ``i`` of the array and lists its child
+    elements as (name, id), so a lookup by name is an ``element_at`` away.
+
     Typed extraction (payments, order lines) runs on this array with
     Spark's higher-order functions, keeping attributes and child elements
     apart, which the JSON form cannot.

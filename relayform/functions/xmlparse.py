@@ -49,7 +49,7 @@ class BadXml(ValueError):
 
 
 class _Node:
-    __slots__ = ("name", "items", "runs", "cdata", "children", "attrs", "nid", "parent", "raw")
+    __slots__ = ("name", "items", "runs", "cdata", "children", "attrs", "nid", "parent", "raw", "kids")
 
     def __init__(self, name, attrs, nid=0, parent=-1):
         self.name = name
@@ -62,6 +62,7 @@ class _Node:
         self.nid = nid
         self.parent = parent
         self.raw = []  # every character chunk directly inside, in order
+        self.kids = []  # (name, id) of each child element, in order
 
 
 def _strip_prolog(text: str) -> str:
@@ -117,6 +118,8 @@ def _parse(text: str, keep_nodes: bool):
         parent.children += 1
         counter[0] += 1
         node = _Node(name, attrs, counter[0], parent.nid)
+        if keep_nodes:
+            parent.kids.append((name, counter[0]))
         for i in range(0, len(attrs), 2):
             node.items.append((attrs[i], attrs[i + 1]))
         stack.append(node)
@@ -221,10 +224,12 @@ def convert(text):
 def elements(text):
     """(elements, error): every element as a flat record, in document order.
 
-    Each record is (id, parent, name, attrs, text, children): ``parent`` is 0
-    for a root, ``attrs`` a list of (name, value) pairs, ``text`` all
-    character data directly inside the element (untrimmed), ``children``
-    the number of child elements.
+    Each record is (id, parent, name, attrs, text, children, kids): ids
+    number elements from 1 in document order (so element ``i`` sits at
+    position ``i`` of the list), ``parent`` is 0 for a root, ``attrs`` a list
+    of (name, value) pairs, ``text`` all character data directly inside the
+    element (untrimmed), ``children`` the number of child elements and
+    ``kids`` their (name, id) pairs in order.
     """
     if text is None:
         return None, None
@@ -237,7 +242,7 @@ def elements(text):
     out = []
     for node in flat:
         attrs = [(node.attrs[i], node.attrs[i + 1]) for i in range(0, len(node.attrs), 2)]
-        out.append((node.nid, node.parent, node.name, attrs, "".join(node.raw), node.children))
+        out.append((node.nid, node.parent, node.name, attrs, "".join(node.raw), node.children, node.kids))
     return out, None
 
 

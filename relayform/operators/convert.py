@@ -1,9 +1,8 @@
 """Message conversions as DataFrame operators.
 
 A :class:`Conversion` is a named stage that, over a message frame (columns
-``value`` and, where it needs them, ``headers``), yields
-``struct<value, reason>``: the converted value, or the reason the record
-is bad.  A null value converts to null with no reason.  Conversions run no
+``value`` and, where it needs them, ``headers``), adds the converted
+value and the reason the record is bad.  A null value converts to null with no reason.  Conversions run no
 action and change neither keys nor partitioning, so the same conversion
 serves a batch table and a stream, and the plan stays one narrow stage.
 """
@@ -23,15 +22,47 @@ from relayform.functions import xml as X
 
 @dataclass(frozen=True)
 class Conversion:
-    """A named value conversion: ``build()`` gives struct<value, reason>."""
+    """A named value conversion.
+
+    ``stages(df)`` returns ``df`` with two more columns, ``_value`` (the
+    converted value) and ``_reason`` (why the record is bad, else null).
+    Expensive intermediates (a parsed document, its normalised text) are
+    added as columns of their own first, so each is computed once per row
+    even when several later expressions read it.
+    """
 
     stage: str
-    build: Callable[[], Column]
+    stages: Callable[[DataFrame], DataFrame]
+
+
+def _staged(df: DataFrame, *steps: tuple[str, Callable[[], Column]]) -> DataFrame:
+    for name, make in steps:
+        df = df.withColumn(name, make())
+    return df
+
+
+def _from_struct(df: DataFrame, result: Column) -> DataFrame:
+    """Split a struct<value, reason> computed once (a UDF result) into ``_value`` and ``_reason``."""
+    out = df.withColumn("_result", result)
+    return out.withColumn("_value", F.col("_result.value")).withColumn("_reason", F.col("_result.reason")).drop("_result")
 
 
 def xml_to_json() -> Conversion:
     """XML of any shape to JSON; the root name is the top key, leaves stay strings."""
-    return Conversion("xml_to_json", lambda: X.xml_to_json(F.col("value")))
+    return Conversion("xml_to_json", lambda df: _from_struct(df, X.xml_to_json(F.col("value"))))
+
+
+def _json_to_xml_stages(df: DataFrame, outer: str | None) -> DataFrame:
+    value = F.col("value")
+    return _staged(
+        df,
+        ("_obj", lambda: J.parse_object(value)),
+        ("_norm", lambda: F.to_json(F.col("_obj"))),
+        ("_reason", lambda: F.when(value.isNull(), F.lit(None))
+            .when(F.col("_obj").isNull(), F.lit(J.MALFORMED))
+            .otherwise(J.xml_unsafe_reason(F.col("_norm")))),
+        ("_value", lambda: F.when(value.isNotNull() & F.col("_reason").isNull(), J.write_xml(F.col("_obj"), outer))),
+    ).drop("_obj", "_norm")
 
 
 def json_to_xml(outer_node: str | None = None) -> Conversion:
@@ -41,14 +72,30 @@ def json_to_xml(outer_node: str | None = None) -> Conversion:
     invalid one raises here, before any record is read.
     """
     outer = J.check_outer_node(outer_node)
-    if outer is None:
-        return Conversion("json_to_xml", lambda: J.json_to_xml(F.col("value")))
-    return Conversion("json_to_xml_wrapped", lambda: J.json_to_xml(F.col("value"), outer))
+    stage = "json_to_xml" if outer is None else "json_to_xml_wrapped"
+    return Conversion(stage, lambda df: _json_to_xml_stages(df, outer))
 
 
 def extract_field(name: str) -> Conversion:
     """The top-level string field ``name`` of JSON messages, read strictly."""
-    return Conversion("extract_field", lambda: J.extract_field(F.col("value"), name))
+
+    def stages(df: DataFrame) -> DataFrame:
+        value = F.col("value")
+        return _staged(
+            df,
+            ("_obj", lambda: J.parse_object(value)),
+            ("_m", lambda: J.member(F.col("_obj"), name)),
+            ("_t", lambda: J.json_type(F.col("_m"))),
+            ("_reason", lambda: F.when(value.isNull(), F.lit(None))
+                .when(F.col("_obj").isNull(), F.lit(J.MALFORMED))
+                .when(F.col("_m").isNull(), F.lit(f"{name} missing"))
+                .when(F.col("_t") == "VOID", F.lit(f"{name} is null"))
+                .when(F.col("_t") != "STRING", F.lit(f"{name} is not a string"))),
+            ("_value", lambda: F.when(value.isNotNull() & F.col("_reason").isNull(),
+                                      F.try_variant_get(F.col("_m"), "$", "string"))),
+        ).drop("_obj", "_m", "_t")
+
+    return Conversion("extract_field", stages)
 
 
 def append_trace_id() -> Conversion:
@@ -57,14 +104,17 @@ def append_trace_id() -> Conversion:
     Any present ``traceId`` is replaced; with no ``b3`` header it is removed.
     """
 
-    def build() -> Column:
+    def stages(df: DataFrame) -> DataFrame:
         value = F.col("value")
-        obj = J.parse_object(value)
-        reason = F.when(value.isNull(), F.lit(None)).when(obj.isNull(), F.lit(J.MALFORMED))
-        out = F.when(value.isNotNull() & reason.isNull(), J.with_top_field(obj, "traceId", H.b3_trace_id("headers")))
-        return F.struct(out.alias("value"), reason.alias("reason"))
+        return _staged(
+            df,
+            ("_obj", lambda: J.parse_object(value)),
+            ("_reason", lambda: F.when(value.isNull(), F.lit(None)).when(F.col("_obj").isNull(), F.lit(J.MALFORMED))),
+            ("_value", lambda: F.when(value.isNotNull() & F.col("_reason").isNull(),
+                                      J.with_top_field(F.col("_obj"), "traceId", H.b3_trace_id("headers")))),
+        ).drop("_obj")
 
-    return Conversion("append_trace_id", build)
+    return Conversion("append_trace_id", stages)
 
 
 # Reasons an envelope is rejected, in the order they are checked.
@@ -81,41 +131,42 @@ XML_FIELD = "XML"
 TRACE_FIELD = "TRACEY_ID"
 
 
-def envelope_reason(value: Column) -> Column:
-    """The first envelope rule a message breaks, before its XML is read; null if none."""
-    obj = J.parse_object(value)
-    xml = J.member(obj, XML_FIELD)
-    trace = J.member(obj, TRACE_FIELD)
-    return (
-        F.when(value.isNull(), F.lit(None))
-        .when(obj.isNull(), F.lit("envelope_malformed"))
-        .when(xml.isNull() | (J.json_type(xml) == "VOID"), F.lit("xml_missing"))
-        .when(J.json_type(xml) != "STRING", F.lit("xml_not_string"))
-        .when(trace.isNull() | (J.json_type(trace) == "VOID"), F.lit("trace_id_missing"))
-        .when(J.json_type(trace) != "STRING", F.lit("trace_id_not_string"))
-    )
-
-
 def envelope_to_json() -> Conversion:
     """Unwrap queue envelopes: convert the embedded XML, put TRACEY_ID beside its root.
 
     Every other envelope field is dropped; a root named ``traceId`` is replaced.
     """
 
-    def build() -> Column:
+    def stages(df: DataFrame) -> DataFrame:
         value = F.col("value")
-        obj = J.parse_object(value)
-        early = envelope_reason(value)
-        inner = X.xml_to_json(F.when(value.isNotNull() & early.isNull(), J.string_member(obj, XML_FIELD)))
-        reason = F.coalesce(early, F.when(inner["reason"].isNotNull(), F.lit("xml_malformed")))
-        trace = J.string_member(obj, TRACE_FIELD)
-        out = F.when(
-            value.isNotNull() & reason.isNull(),
-            J.with_top_field(F.try_parse_json(inner["value"]), "traceId", trace),
+        xml, trace = F.col("_xml"), F.col("_trace")
+        xt, tt = J.json_type(xml), J.json_type(trace)
+        staged = _staged(
+            df,
+            ("_obj", lambda: J.parse_object(value)),
+            ("_xml", lambda: J.member(F.col("_obj"), XML_FIELD)),
+            ("_trace", lambda: J.member(F.col("_obj"), TRACE_FIELD)),
+            ("_early", lambda: F.when(value.isNull(), F.lit(None))
+                .when(F.col("_obj").isNull(), F.lit("envelope_malformed"))
+                .when(xml.isNull() | (xt == "VOID"), F.lit("xml_missing"))
+                .when(xt != "STRING", F.lit("xml_not_string"))
+                .when(trace.isNull() | (tt == "VOID"), F.lit("trace_id_missing"))
+                .when(tt != "STRING", F.lit("trace_id_not_string"))),
+            ("_inner", lambda: X.xml_to_json(F.when(value.isNotNull() & F.col("_early").isNull(),
+                                                    F.try_variant_get(xml, "$", "string")))),
         )
-        return F.struct(out.alias("value"), reason.alias("reason"))
+        staged = _staged(
+            staged,
+            ("_reason", lambda: F.coalesce(F.col("_early"),
+                                           F.when(F.col("_inner.reason").isNotNull(), F.lit("xml_malformed")))),
+            ("_value", lambda: F.when(
+                value.isNotNull() & F.col("_reason").isNull(),
+                J.with_top_field(F.try_parse_json(F.col("_inner.value")), "traceId",
+                                 F.try_variant_get(trace, "$", "string")))),
+        )
+        return staged.drop("_obj", "_xml", "_trace", "_early", "_inner")
 
-    return Conversion("envelope_to_json", build)
+    return Conversion("envelope_to_json", stages)
 
 
 def declared_order_schema() -> str:
@@ -131,22 +182,25 @@ def xml_to_json_declared(schema: str, root: str) -> Conversion:
     fields omitted.  The root's own name is not checked; the result is
     ``{root: {...}}``.
     """
+    fields = [f.strip().split(" ")[0] for f in schema.split(",")]
 
-    def build() -> Column:
+    def stages(df: DataFrame) -> DataFrame:
         value = F.col("value")
-        parsed = F.from_xml(
-            strip_prolog(value),
-            f"{schema}, _corrupt_record STRING",
-            {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "attributePrefix": "_attr_"},
-        )
-        fields = [f.strip().split(" ")[0] for f in schema.split(",")]
-        record = F.struct(*[parsed[f].alias(f) for f in fields])
-        bad = parsed.isNull() | parsed["_corrupt_record"].isNotNull()
-        reason = F.when(value.isNull(), F.lit(None)).when(bad, F.lit("malformed XML"))
-        out = F.when(value.isNotNull() & reason.isNull(), F.to_json(F.struct(record.alias(root))))
-        return F.struct(out.alias("value"), reason.alias("reason"))
-
-    return Conversion("xml_to_json_declared_schema", build)
+        parsed = F.col("_parsed")
+        return _staged(
+            df,
+            ("_parsed", lambda: F.from_xml(
+                strip_prolog(value),
+                f"{schema}, _corrupt_record STRING",
+                {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "attributePrefix": "_attr_"},
+            )),
+            ("_reason", lambda: F.when(value.isNull(), F.lit(None))
+                .when(parsed.isNull() | parsed["_corrupt_record"].isNotNull(), F.lit("malformed XML"))),
+            ("_value", lambda: F.when(value.isNotNull() & F.col("_reason").isNull(),
+                                      F.to_json(F.struct(F.struct(*[parsed[f].alias(f) for f in fields]).alias(root))))),
+        ).drop("_parsed")
+
+    return Conversion("xml_to_json_declared_schema", stages)
 
 
 def strip_prolog(value: Column) -> Column:
@@ -160,13 +214,12 @@ def convert(df: DataFrame, conversion: Conversion, keep_original: bool = False)
 
     One row out per row in, every other column unchanged.
     """
-    result = conversion.build()
-    staged = df.withColumn("_converted", result)
+    staged = conversion.stages(df)
     cols = []
     for c in df.columns:
-        cols.append(F.col("_converted.value").alias("value") if c == "value" else F.col(c))
-    cols.append(F.col("_converted.reason").isNotNull().alias("bad"))
-    cols.append(F.col("_converted.reason").alias("reason"))
+        cols.append(F.col("_value").alias("value") if c == "value" else F.col(c))
+    cols.append(F.col("_reason").isNotNull().alias("bad"))
+    cols.append(F.col("_reason").alias("reason"))
     if keep_original:
         cols.append(F.col("value").alias("original"))
     return staged.select(*cols)

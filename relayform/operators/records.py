@@ -18,31 +18,38 @@ from relayform.functions import numbers as N
 from relayform.functions.xml import xml_elements
 
 
-def _children(els: Column, parent_id: Column, name: str) -> Column:
-    return F.filter(els, lambda e: (e["parent"] == parent_id) & (e["name"] == F.lit(name)))
+def _el(els: Column, pos: Column) -> Column:
+    """Element at ``pos`` (its id; ids number elements from 1 in document order)."""
+    return F.try_element_at(els, pos)
 
 
-def _only_text(matches: Column) -> Column:
+def _kid_ids(el: Column, name: str) -> Column:
+    """Ids of the child elements of ``el`` named ``name``, in document order."""
+    return F.transform(F.filter(el["kids"], lambda k: k["name"] == F.lit(name)), lambda k: k["id"])
+
+
+def _only_text(els: Column, ids: Column) -> Column:
     """Exactly one match, and it has no child element."""
-    return (F.size(matches) == 1) & (F.try_element_at(matches, F.lit(1))["children"] == 0)
+    return (F.size(ids) == 1) & (_el(els, F.try_element_at(ids, F.lit(1)))["children"] == 0)
 
 
-def _text_of(matches: Column) -> Column:
+def _text_of(els: Column, ids: Column) -> Column:
     """Trimmed text of the single match (null unless exactly one text-only match)."""
-    return F.when(_only_text(matches), N.trim_space(F.try_element_at(matches, F.lit(1))["text"]))
+    return F.when(_only_text(els, ids), N.trim_space(_el(els, F.try_element_at(ids, F.lit(1)))["text"]))
 
 
-def _field_reason(matches: Column, name: str) -> Column:
+def _field_reason(els: Column, ids: Column, name: str) -> Column:
     return (
-        F.when(F.size(matches) == 0, F.lit(f"{name} missing"))
-        .when(F.size(matches) > 1, F.lit(f"{name} repeated"))
-        .when(~_only_text(matches), F.lit(f"{name} holds elements"))
+        F.when(F.size(ids) == 0, F.lit(f"{name} missing"))
+        .when(F.size(ids) > 1, F.lit(f"{name} repeated"))
+        .when(~_only_text(els, ids), F.lit(f"{name} holds elements"))
     )
 
 
 def _root(els: Column) -> tuple[Column, Column]:
+    """(number of root elements, the first root)."""
     roots = F.filter(els, lambda e: e["parent"] == 0)
-    return F.size(roots), F.try_element_at(roots, F.lit(1))["id"]
+    return F.size(roots), F.try_element_at(roots, F.lit(1))
 
 
 def xml_payment_records(df: DataFrame) -> DataFrame:
@@ -54,21 +61,21 @@ def xml_payment_records(df: DataFrame) -> DataFrame:
     """
     parsed = df.withColumn("_doc", xml_elements(F.col("value")))
     els = F.col("_doc.elements")
-    n_roots, root_id = _root(els)
-    ids = _children(els, root_id, "id")
-    amounts = _children(els, root_id, "amount")
-    amount = N.decimal_to_double(_text_of(amounts))
+    n_roots, root = _root(els)
+    ids = _kid_ids(root, "id")
+    amounts = _kid_ids(root, "amount")
+    amount = N.decimal_to_double(_text_of(els, amounts))
     reason = (
         F.when(F.col("value").isNull(), F.lit(None))
         .when(F.col("_doc.error").isNotNull(), F.col("_doc.error"))
         .when(n_roots != 1, F.lit("not a single root element"))
-        .otherwise(F.coalesce(_field_reason(ids, "id"), _field_reason(amounts, "amount"),
+        .otherwise(F.coalesce(_field_reason(els, ids, "id"), _field_reason(els, amounts, "amount"),
                               F.when(amount.isNull(), F.lit("amount is not a decimal number"))))
     )
     ok = F.col("value").isNotNull() & F.col("reason").isNull()
     return (
         parsed.withColumn("reason", reason)
-        .withColumn("id", F.when(ok, _text_of(ids)))
+        .withColumn("id", F.when(ok, _text_of(els, ids)))
         .withColumn("amount", F.when(ok, amount))
         .withColumn("bad", F.col("reason").isNotNull())
         .drop("_doc")
@@ -91,29 +98,36 @@ def json_payment_records(df: DataFrame) -> DataFrame:
     a string, reads the same way.
     """
     value = F.col("value")
-    obj = J.parse_object(value)
-    pay = J.member(obj, "Payment")
-    pid = J.member(pay, "id")
-    amt = J.member(pay, "amount")
-    id_type, amt_type = J.json_type(pid), J.json_type(amt)
-    amount = (
+    staged = (
+        df.withColumn("_obj", J.parse_object(value))
+        .withColumn("_pay", J.member(F.col("_obj"), "Payment"))
+        .withColumn("_pid", J.member(F.col("_pay"), "id"))
+        .withColumn("_amt", J.member(F.col("_pay"), "amount"))
+        .withColumn("_pay_t", J.json_type(F.col("_pay")))
+        .withColumn("_id_t", J.json_type(F.col("_pid")))
+        .withColumn("_amt_t", J.json_type(F.col("_amt")))
+    )
+    amt, amt_type = F.col("_amt"), F.col("_amt_t")
+    staged = staged.withColumn(
+        "_amount",
         F.when(_is_number(amt_type), F.try_variant_get(amt, "$", "double"))
-        .when(amt_type == "STRING", N.decimal_to_double(F.try_variant_get(amt, "$", "string")))
+        .when(amt_type == "STRING", N.decimal_to_double(F.try_variant_get(amt, "$", "string"))),
     )
     reason = (
         F.when(value.isNull(), F.lit(None))
-        .when(obj.isNull(), F.lit(J.MALFORMED))
-        .when(pay.isNull() | ~F.coalesce(J.json_type(pay).startswith("OBJECT"), F.lit(False)), F.lit("no Payment object"))
-        .when(pid.isNull() | (id_type != "STRING"), F.lit("id missing or not a string"))
+        .when(F.col("_obj").isNull(), F.lit(J.MALFORMED))
+        .when(~F.coalesce(F.col("_pay_t").startswith("OBJECT"), F.lit(False)), F.lit("no Payment object"))
+        .when(F.col("_pid").isNull() | (F.col("_id_t") != "STRING"), F.lit("id missing or not a string"))
         .when(amt.isNull() | (amt_type == "VOID"), F.lit("amount missing"))
-        .when(amount.isNull(), F.lit("amount is not a number"))
+        .when(F.col("_amount").isNull(), F.lit("amount is not a number"))
     )
     ok = value.isNotNull() & F.col("reason").isNull()
     return (
-        df.withColumn("reason", reason)
-        .withColumn("id", F.when(ok, F.try_variant_get(pid, "$", "string")))
-        .withColumn("amount", F.when(ok, amount))
+        staged.withColumn("reason", reason)
+        .withColumn("id", F.when(ok, F.try_variant_get(F.col("_pid"), "$", "string")))
+        .withColumn("amount", F.when(ok, F.col("_amount")))
         .withColumn("bad", F.col("reason").isNotNull())
+        .drop("_obj", "_pay", "_pid", "_amt", "_pay_t", "_id_t", "_amt_t", "_amount")
     )
 
 
@@ -132,28 +146,23 @@ def xml_order_records(df: DataFrame) -> DataFrame:
     """
     parsed = df.withColumn("_doc", xml_elements(F.col("value")))
     els = F.col("_doc.elements")
-    n_roots, root_id = _root(els)
-    order_ids = _children(els, root_id, "orderId")
-    groups = F.transform(_children(els, root_id, "lines"), lambda g: g["id"])
-    line_els = F.filter(
-        els,
-        lambda e: (e["name"] == F.lit("line"))
-        & ((e["parent"] == root_id) | F.array_contains(groups, e["parent"])),
-    )
-
-    def one_line(line: Column) -> Column:
-        prices = _children(els, line["id"], "price")
+    n_roots, root = _root(els)
+    order_ids = _kid_ids(root, "orderId")
+    grouped = F.flatten(F.transform(_kid_ids(root, "lines"), lambda g: _kid_ids(_el(els, g), "line")))
+    line_ids = F.array_sort(F.concat(_kid_ids(root, "line"), grouped))
+
+    def one_line(pos: Column) -> Column:
+        line = _el(els, pos)
+        prices = _kid_ids(line, "price")
+        price_attrs = _el(els, F.try_element_at(prices, F.lit(1)))["attrs"]
         currency = F.when(
             F.size(prices) == 1,
-            F.try_element_at(
-                F.filter(F.try_element_at(prices, F.lit(1))["attrs"], lambda a: a["name"] == F.lit("currency")),
-                F.lit(1),
-            )["value"],
+            F.try_element_at(F.filter(price_attrs, lambda a: a["name"] == F.lit("currency")), F.lit(1))["value"],
         )
         return F.struct(
-            _text_of(_children(els, line["id"], "sku")).alias("sku"),
-            N.integer_to_int(_text_of(_children(els, line["id"], "qty"))).alias("qty"),
-            N.decimal_to_double(_text_of(prices)).alias("price"),
+            _text_of(els, _kid_ids(line, "sku")).alias("sku"),
+            N.integer_to_int(_text_of(els, _kid_ids(line, "qty"))).alias("qty"),
+            N.decimal_to_double(_text_of(els, prices)).alias("price"),
             currency.alias("currency"),
         )
 
@@ -161,13 +170,13 @@ def xml_order_records(df: DataFrame) -> DataFrame:
         F.when(F.col("value").isNull(), F.lit(None))
         .when(F.col("_doc.error").isNotNull(), F.col("_doc.error"))
         .when(n_roots != 1, F.lit("not a single root element"))
-        .otherwise(_field_reason(order_ids, "orderId"))
+        .otherwise(_field_reason(els, order_ids, "orderId"))
     )
     ok = F.col("value").isNotNull() & F.col("reason").isNull()
     return (
         parsed.withColumn("reason", reason)
-        .withColumn("order_id", F.when(ok, _text_of(order_ids)))
-        .withColumn("lines", F.when(ok, F.transform(line_els, one_line)))
+        .withColumn("order_id", F.when(ok, _text_of(els, order_ids)))
+        .withColumn("lines", F.when(ok, F.transform(line_ids, one_line)))
         .withColumn("bad", F.col("reason").isNotNull())
         .drop("_doc")
     )

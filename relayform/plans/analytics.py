@@ -9,7 +9,7 @@ from relayform.functions import json as J
 from relayform.functions.xml import xml_elements, xml_shape, xml_to_json
 from relayform.operators import convert as C
 from relayform.operators import topics as T
-from relayform.sources.topics import MESSAGE_SCHEMA, read_messages, table_path
+from relayform.sources.topics import MESSAGE_SCHEMA, read_messages, spread_partitions, table_path
 
 FRAME_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
 
@@ -48,8 +48,8 @@ FROM r JOIN t USING (topic) WHERE r.rank <= 10
 """
 
 
-def _read(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    return read_messages(spark, table_path(tables, name))
+def _read(spark: SparkSession, tables: str, name: str, spread: bool = False) -> DataFrame:
+    return read_messages(spark, table_path(tables, name), spread=spread)
 
 
 def dedupe_redeliveries(spark: SparkSession, tables: str) -> DataFrame:
@@ -65,7 +65,7 @@ def latest_value_per_key(spark: SparkSession, tables: str) -> DataFrame:
 
 def replay_from_timestamp(spark: SparkSession, tables: str, start: str = "2026-11-05 00:00:00") -> DataFrame:
     """Re-run the XML conversion from ``start`` (UTC), per partition from its first record at or after it."""
-    replayed = T.replay_from(_read(spark, tables, "xml_messages"), start)
+    replayed = spread_partitions(T.replay_from(_read(spark, tables, "xml_messages"), start))
     return C.convert(replayed, C.xml_to_json()).select(
         "key", "topic", "partition", "offset", "timestamp", "value", "bad"
     )
@@ -92,7 +92,7 @@ def stage_counts_by_hour(spark: SparkSession, tables: str) -> DataFrame:
     out = None
     for table, make in STAGES:
         conversion = make()
-        converted = C.convert(_read(spark, tables, table), conversion, keep_original=True)
+        converted = C.convert(_read(spark, tables, table, spread=True), conversion, keep_original=True)
         counts = T.stage_counts_by_hour(converted, conversion.stage)
         out = counts if out is None else out.unionByName(counts)
     return out
@@ -100,7 +100,7 @@ def stage_counts_by_hour(spark: SparkSession, tables: str) -> DataFrame:
 
 def bad_records_by_reason(spark: SparkSession, tables: str) -> DataFrame:
     """Rejected queue envelopes per UTC hour by the first rule they break."""
-    converted = C.convert(_read(spark, tables, "mq_envelopes"), C.envelope_to_json())
+    converted = C.convert(_read(spark, tables, "mq_envelopes", spread=True), C.envelope_to_json())
     return (
         converted.filter(F.col("bad"))
         .groupBy(T.hour_of(F.col("timestamp")).alias("hour"), "reason")
@@ -110,7 +110,7 @@ def bad_records_by_reason(spark: SparkSession, tables: str) -> DataFrame:
 
 def message_shape_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Per key path of the XML topic's JSON form: documents holding it, as array, as object."""
-    facts = _read(spark, tables, "xml_messages").select(xml_shape(F.col("value")).alias("facts"))
+    facts = _read(spark, tables, "xml_messages", spread=True).select(xml_shape(F.col("value")).alias("facts"))
     return T.shape_profile(facts.filter(F.col("facts").isNotNull()))
 
 
@@ -133,7 +133,7 @@ def xml_json_xml_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     declaration, comments and white space between tags.  Attributes come
     back as child elements, so documents with attributes change.
     """
-    df = _read(spark, tables, "xml_messages")
+    df = _read(spark, tables, "xml_messages", spread=True)
     staged = df.withColumn("_j", xml_to_json(F.col("value")))
     back = staged.withColumn("_x", J.json_to_xml(F.col("_j.value")))
     reason = F.coalesce(F.col("_j.reason"), F.col("_x.reason"))
@@ -154,7 +154,7 @@ def json_xml_json_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     Documents compare structurally (keys in any order).  Numbers, booleans
     and nulls come back as strings, so documents holding them change.
     """
-    df = _read(spark, tables, "json_messages")
+    df = _read(spark, tables, "json_messages", spread=True)
     xml = J.json_to_xml(F.col("value"))
     staged = df.withColumn("_x", xml)
     back = staged.withColumn("_j", xml_to_json(F.col("_x.value")))

@@ -58,7 +58,7 @@ SELECT key, value, topic, "partition", "offset", "timestamp", headers, timestamp
 
 
 def _converted(spark: SparkSession, tables: str, table: str, conversion: C.Conversion) -> DataFrame:
-    df = read_messages(spark, table_path(tables, table))
+    df = read_messages(spark, table_path(tables, table), spread=True)
     return C.convert(df, conversion).select(*CONVERTED_COLUMNS)
 
 

@@ -17,7 +17,7 @@ from relayform.operators import records as R
 from relayform.operators.policy import OUTPUT, QUARANTINE
 from relayform.session import run_folder
 from relayform.sources.sinks import append_batch, read_batches
-from relayform.sources.topics import read_messages, table_path
+from relayform.sources.topics import read_messages, spread_partitions, table_path
 
 RECORD_COLUMNS = ["key", "topic", "partition", "offset", "id", "amount", "bad"]
 TABLE_COLUMNS = ["key", "topic", "partition", "offset", "timestamp", "id", "amount"]
@@ -26,8 +26,8 @@ JSON_PAYMENTS = "pay.json.in"
 
 
 def _payments(spark: SparkSession, tables: str, topic: str) -> DataFrame:
-    df = read_messages(spark, table_path(tables, "payment_messages"))
-    return df.filter(F.col("topic") == topic)
+    df = read_messages(spark, table_path(tables, "payment_messages")).filter(F.col("topic") == topic)
+    return spread_partitions(df)
 
 
 def xml_to_records(spark: SparkSession, tables: str) -> DataFrame:
@@ -42,7 +42,7 @@ def json_to_records(spark: SparkSession, tables: str) -> DataFrame:
 
 def xml_orders_to_records(spark: SparkSession, tables: str) -> DataFrame:
     """XML orders as typed rows with their order lines."""
-    df = read_messages(spark, table_path(tables, "xml_messages"))
+    df = read_messages(spark, table_path(tables, "xml_messages"), spread=True)
     return R.xml_order_records(df).select("key", "topic", "partition", "offset", "order_id", "lines", "bad")
 
 

@@ -66,11 +66,31 @@ def check_frame(actual: T.StructType, declared: T.StructType) -> None:
         )
 
 
-def read_messages(spark: SparkSession, path: str, raw: bool = False) -> DataFrame:
-    """Batch read of a stored topic, from its earliest record, schema checked first."""
+def read_messages(spark: SparkSession, path: str, raw: bool = False, spread: bool = False) -> DataFrame:
+    """Batch read of a stored topic, from its earliest record, schema checked first.
+
+    ``spread`` is for jobs that spend their time per record (conversions):
+    see :func:`spread_partitions`.
+    """
     declared = RAW_SCHEMA if raw else MESSAGE_SCHEMA
     check_frame(spark.read.parquet(path).schema, declared)
-    return spark.read.schema(declared).parquet(path)
+    df = spark.read.schema(declared).parquet(path)
+    return spread_partitions(df) if spread else df
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Give per-record work at least one partition per core.
+
+    A topic stored as a few large files or row groups scans as only that
+    many tasks, which would leave most cores idle during a conversion.  Such
+    an input is spread round-robin over the cluster's default parallelism.
+    A large table already has more scan partitions than cores, and then
+    this returns ``df`` unchanged: no shuffle is added.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
 
 
 def read_message_stream(
