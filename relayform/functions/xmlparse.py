@@ -169,39 +169,105 @@ def _parse(text: str, keep_nodes: bool):
     return holder, flat
 
 
-def _accumulate(obj: dict, key: str, value, grown: set) -> None:
-    if key not in obj:
-        obj[key] = value
-    elif key in grown:
-        obj[key].append(value)
-    else:
-        obj[key] = [obj[key], value]
-        grown.add(key)
-
-
-def _to_value(node: _Node):
-    """The JSON value of one element: a string, or an object."""
-    obj: dict = {}
-    grown: set = set()
-    for key, item in node.items:
-        _accumulate(obj, key, _to_value(item) if isinstance(item, _Node) else item, grown)
-    if not obj:
-        return ""
-    if len(obj) == 1 and "content" in obj:
-        return obj["content"]
-    return obj
-
-
 def xml_to_obj(text: str) -> dict:
-    """Convert one XML document to a JSON-ready dict; raise BadXml if malformed."""
+    """Convert one XML document to a JSON-ready dict; raise BadXml if malformed.
+
+    One pass: each element's value is settled when it closes, from its
+    attributes, text runs and already settled children.
+    """
     if "<" not in text:
         return {}
-    wrapper, _ = _parse(text, keep_nodes=False)
-    obj: dict = {}
-    grown: set = set()
-    for key, item in wrapper.items:
-        _accumulate(obj, key, _to_value(item), grown)
-    return obj
+    body = _strip_prolog(text)
+    # A frame per open element: [object, keys grown into arrays, pending text, in CDATA]
+    root = [{}, set(), [], False]
+    stack = []
+
+    def add(frame, key, value):
+        obj = frame[0]
+        if key not in obj:
+            obj[key] = value
+        elif key in frame[1]:
+            obj[key].append(value)
+        else:
+            obj[key] = [obj[key], value]
+            frame[1].add(key)
+
+    def flush(frame):
+        chunk = "".join(frame[2])
+        frame[2] = []
+        if frame[3]:
+            if chunk:
+                add(frame, "content", chunk)
+            return
+        chunk = chunk.strip(XML_SPACE)
+        if chunk:
+            if frame is root:
+                raise BadXml("text outside the root element")
+            add(frame, "content", chunk)
+
+    def start(name, attrs):
+        if not stack:  # the wrapper element itself
+            stack.append(root)
+            return
+        parent = stack[-1]
+        if parent[2]:
+            flush(parent)
+        frame = [{}, set(), [], False]
+        for i in range(0, len(attrs), 2):
+            add(frame, attrs[i], attrs[i + 1])
+        stack.append(frame)
+
+    def end(name):
+        frame = stack.pop()
+        if frame[2]:
+            flush(frame)
+        if not stack:
+            return
+        obj = frame[0]
+        if not obj:
+            value = ""
+        elif len(obj) == 1 and "content" in obj:
+            value = obj["content"]
+        else:
+            value = obj
+        add(stack[-1], name, value)
+
+    def chars(data):
+        stack[-1][2].append(data)
+
+    def cdata_start():
+        frame = stack[-1]
+        if frame[2]:
+            flush(frame)
+        if frame is root:
+            raise BadXml("CDATA outside the root element")
+        frame[3] = True
+
+    def cdata_end():
+        frame = stack[-1]
+        flush(frame)
+        frame[3] = False
+
+    def boundary(*_):
+        frame = stack[-1]
+        if frame[2]:
+            flush(frame)
+
+    parser = xml.parsers.expat.ParserCreate()
+    parser.ordered_attributes = True
+    parser.buffer_text = True
+    parser.StartElementHandler = start
+    parser.EndElementHandler = end
+    parser.CharacterDataHandler = chars
+    parser.StartCdataSectionHandler = cdata_start
+    parser.EndCdataSectionHandler = cdata_end
+    parser.CommentHandler = boundary
+    parser.ProcessingInstructionHandler = boundary
+    try:
+        parser.Parse("<" + _WRAPPER + ">" + body + "</" + _WRAPPER + ">", True)
+    except xml.parsers.expat.ExpatError as exc:
+        raise BadXml("malformed XML: " + xml.parsers.expat.ErrorString(exc.code)) from None
+    return root[0]
 
 
 def dumps(obj) -> str:
