@@ -113,12 +113,18 @@ def with_top_field(obj: Column, name: str, value: Column) -> Column:
     return F.to_json(F.map_concat(kept, added))
 
 
-def _keys(norm: Column) -> Column:
-    """Every object key of a compact JSON text, still JSON-escaped."""
-    # Move each key's colon in front of it; a ':"' pair then only starts a key,
-    # since a quote inside a JSON string is always escaped.
-    marked = F.regexp_replace(norm, _STRING_TOKEN + "(:?)", '$2"$1"')
-    return F.regexp_extract_all(marked, F.lit(':' + _STRING_TOKEN), 1)
+def _keys_are_names(norm: Column) -> Column:
+    """True when every object key of a compact JSON text is an XML name (no prefix).
+
+    Every string token is matched in one left-to-right scan, so matches never
+    start inside a string.  Two scans in lockstep give each token's text and
+    whether a colon follows it (a key); only keys are checked.
+    """
+    token = _STRING_TOKEN + "(:?)"
+    texts = F.regexp_extract_all(norm, F.lit(token), 1)
+    colons = F.regexp_extract_all(norm, F.lit(token), 2)
+    checked = F.zip_with(texts, colons, lambda t, c: (c != F.lit(":")) | t.rlike(NCNAME_JAVA))
+    return F.forall(checked, lambda ok: ok)
 
 
 def xml_unsafe_reason(norm: Column) -> Column:
@@ -127,7 +133,7 @@ def xml_unsafe_reason(norm: Column) -> Column:
     return (
         F.when(norm.rlike(_BAD_CHAR_ESCAPE), F.lit("control character not allowed in XML"))
         .when(no_strings.rlike(r"\[\[|,\["), F.lit("array directly inside an array"))
-        .when(~F.forall(_keys(norm), lambda k: k.rlike(NCNAME_JAVA)), F.lit("key is not an XML name"))
+        .when(~_keys_are_names(norm), F.lit("key is not an XML name"))
     )
 
 

@@ -127,3 +127,15 @@ def test_read_refuses_other_schemas(spark, small):
         read_messages(spark, table_path(small, "orders"))
     with pytest.raises(SchemaMismatch):
         read_messages(spark, table_path(small, "xml_messages"), raw=True)
+
+
+def test_converter_job_report(spark, small):
+    rows = {r.job_name: r for r in J.converter_job_report(spark, small).collect()}
+    assert len(rows) == 15
+    padded = rows["orders-json-padded-outer"]
+    assert padded.status == "failed" and padded.rows_in is None
+    ran = [r for r in rows.values() if r.status == "succeeded"]
+    assert len(ran) == 14
+    xml = rows["orders-xml-to-json"]
+    stored = read_messages(spark, table_path(small, "xml_messages")).filter(F.col("topic") == "ops.orders.xml").count()
+    assert xml.rows_in == stored and xml.rows_out + xml.bad_rows == stored
