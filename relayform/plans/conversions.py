@@ -118,8 +118,8 @@ def extract_trace_ids(spark: SparkSession, tables: str) -> DataFrame:
 
 def extract_trace_headers(spark: SparkSession, tables: str) -> DataFrame:
     """The propagated b3 trace and span ids of each XML message."""
-    df = read_messages(spark, table_path(tables, "xml_messages"))
-    b3 = H.b3_parts("headers")
+    df = read_messages(spark, table_path(tables, "xml_messages")).withColumn("_b3", H.b3_text("headers"))
+    b3 = H.b3_parts_of(F.col("_b3"))
     return df.select("key", "topic", "partition", "offset", b3["trace_id"].alias("trace_id"), b3["span_id"].alias("span_id"))
 
 
