@@ -123,18 +123,27 @@ def _stream_folder(spark: SparkSession, path: str):
     return path, None
 
 
-def read_kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
+def read_kafka_stream(
+    spark: SparkSession, bootstrap_servers: str, topic: str, max_offsets_per_trigger: int | None = None
+) -> DataFrame:
     """Streaming read of a live topic as a raw message frame, from the earliest offset.
 
-    Needs the Spark Kafka connector on the classpath.
+    ``minPartitions`` splits large offset ranges so a topic with fewer
+    partitions than cores still converts on every core; offsets within a
+    split stay in order.  Needs the Spark Kafka connector on the classpath.
     """
-    return (
+    reader = (
         spark.readStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
         .option("includeHeaders", "true")
-        .load()
+        .option("minPartitions", str(spark.sparkContext.defaultParallelism))
+    )
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    return (
+        reader.load()
         .select("key", "value", "topic", "partition", "offset", "timestamp", "timestampType", "headers")
         .withColumnRenamed("timestampType", "timestamp_type")
     )

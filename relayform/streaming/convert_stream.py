@@ -15,11 +15,12 @@ report as ``observedMetrics[stage]``.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from relayform.operators.convert import Conversion
 from relayform.operators.policy import OUTPUT, QUARANTINE, route
@@ -41,11 +42,16 @@ class StreamJob:
     policy: str = "quarantine"
     raw: bool = False
     max_files_per_trigger: int | None = None
+    # Spread each micro-batch over the default parallelism before converting:
+    # for sources stored as a few large files; adds a shuffle per batch.
+    spread: bool = False
 
 
 def routed_stream(spark: SparkSession, job: StreamJob) -> DataFrame:
     """The job's streaming frame: converted rows with ``route``, ``stage``, ``reason``."""
     src = read_message_stream(spark, job.source, raw=job.raw, max_files_per_trigger=job.max_files_per_trigger)
+    if job.spread:
+        src = src.repartition(spark.sparkContext.defaultParallelism)
     if job.raw:
         src = decode_messages(src.withColumn("raw_value", F.col("value")))
     routed = route(src, job.conversion, job.policy, observe=job.conversion.stage)
@@ -100,17 +106,61 @@ def start_kafka(
     )
 
 
+class StageCounter(StreamingQueryListener):
+    """Sums the observed stage counts of every progress report, per query run."""
+
+    def __init__(self):
+        self.totals: dict = {}
+        self.last_batch: dict = {}
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        progress = event.progress
+        self.last_batch[str(progress.runId)] = progress.batchId
+        for name, row in (progress.observedMetrics or {}).items():
+            run = self.totals.setdefault((str(progress.runId), name), {})
+            for k, v in row.asDict().items():
+                run[k] = run.get(k, 0) + (v or 0)
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        pass
+
+    def counts(self, query: StreamingQuery, stage: str, wait_seconds: float = 30.0) -> dict:
+        """Counts of one run, once the listener has seen the run's last batch.
+
+        Progress events arrive asynchronously but in order, so having seen
+        the last batch means every earlier one has been added.
+        """
+        last = query.lastProgress
+        if last is not None:
+            deadline = time.monotonic() + wait_seconds
+            while self.last_batch.get(str(query.runId), -1) < last["batchId"] and time.monotonic() < deadline:
+                time.sleep(0.05)
+        return dict(self.totals.get((str(query.runId), stage), {}))
+
+
 def run_available(spark: SparkSession, job: StreamJob) -> dict:
     """Run the job over everything stored, wait for it to stop, return summed stage counts."""
-    query = start(spark, job, available_now=True)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    return observed_totals(query, job.conversion.stage)
+    counter = StageCounter()
+    spark.streams.addListener(counter)
+    try:
+        query = start(spark, job, available_now=True)
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+        spark.streams.resetTerminated()
+        return counter.counts(query, job.conversion.stage) or observed_totals(query, job.conversion.stage)
+    finally:
+        spark.streams.removeListener(counter)
 
 
 def observed_totals(query: StreamingQuery, stage: str) -> dict:
-    """Stage counts summed over the progress reports of one query run."""
+    """Stage counts summed over the progress reports a query still holds (its recent ones)."""
     totals: dict = {}
     for progress in query.recentProgress:
         row = (progress.observedMetrics or {}).get(stage)
