@@ -44,20 +44,6 @@ SHAPE_FACT = T.StructType(
     ]
 )
 
-_PA_ATTR = pa.struct([("name", pa.string()), ("value", pa.string())])
-_PA_KID = pa.struct([("name", pa.string()), ("id", pa.int32())])
-_PA_ELEMENT = pa.struct(
-    [
-        ("id", pa.int32()),
-        ("parent", pa.int32()),
-        ("name", pa.string()),
-        ("attrs", pa.list_(_PA_ATTR)),
-        ("text", pa.string()),
-        ("children", pa.int32()),
-        ("kids", pa.list_(_PA_KID)),
-    ]
-)
-_PA_FACT = pa.struct([("path", pa.string()), ("is_array", pa.bool_()), ("is_object", pa.bool_())])
 
 
 @F.arrow_udf(CONVERTED)
@@ -72,41 +58,75 @@ def _xml_to_json_udf(values: pa.Array) -> pa.Array:
     )
 
 
+def _lists(offsets: list[int], valid: list[bool], values: pa.Array) -> pa.Array:
+    """A list array from flat child values, row offsets and row validity."""
+    mask = pa.array([not v for v in valid], pa.bool_())
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values, mask=mask)
+
+
 @F.arrow_udf(ELEMENTS)
 def _xml_elements_udf(values: pa.Array) -> pa.Array:
-    rows, errors = [], []
+    # Columns of all elements of the batch, laid end to end; offsets mark rows.
+    ids, parents, names, texts, childs = [], [], [], [], []
+    attr_names, attr_values, attr_offsets = [], [], [0]
+    kid_names, kid_ids, kid_offsets = [], [], [0]
+    offsets, valid, errors = [0], [], []
     for text in values.to_pylist():
-        els, e = xmlparse.elements(text)
-        if els is not None:
-            els = [
-                {
-                    "id": i,
-                    "parent": p,
-                    "name": n,
-                    "attrs": [{"name": an, "value": av} for an, av in attrs],
-                    "text": t,
-                    "children": c,
-                    "kids": [{"name": kn, "id": ki} for kn, ki in kids],
-                }
-                for i, p, n, attrs, t, c, kids in els
-            ]
-        rows.append(els)
-        errors.append(e)
+        els, err = xmlparse.elements(text)
+        errors.append(err)
+        valid.append(els is not None)
+        for i, p, n, attrs, t, c, kids in els or ():
+            ids.append(i)
+            parents.append(p)
+            names.append(n)
+            texts.append(t)
+            childs.append(c)
+            for an, av in attrs:
+                attr_names.append(an)
+                attr_values.append(av)
+            attr_offsets.append(len(attr_names))
+            for kn, ki in kids:
+                kid_names.append(kn)
+                kid_ids.append(ki)
+            kid_offsets.append(len(kid_names))
+        offsets.append(len(ids))
+    attrs = pa.ListArray.from_arrays(
+        pa.array(attr_offsets, pa.int32()),
+        pa.StructArray.from_arrays([pa.array(attr_names, pa.string()), pa.array(attr_values, pa.string())],
+                                   names=["name", "value"]),
+    )
+    kids = pa.ListArray.from_arrays(
+        pa.array(kid_offsets, pa.int32()),
+        pa.StructArray.from_arrays([pa.array(kid_names, pa.string()), pa.array(kid_ids, pa.int32())],
+                                   names=["name", "id"]),
+    )
+    element = pa.StructArray.from_arrays(
+        [pa.array(ids, pa.int32()), pa.array(parents, pa.int32()), pa.array(names, pa.string()), attrs,
+         pa.array(texts, pa.string()), pa.array(childs, pa.int32()), kids],
+        names=["id", "parent", "name", "attrs", "text", "children", "kids"],
+    )
     return pa.StructArray.from_arrays(
-        [pa.array(rows, pa.list_(_PA_ELEMENT)), pa.array(errors, pa.string())],
-        names=["elements", "error"],
+        [_lists(offsets, valid, element), pa.array(errors, pa.string())], names=["elements", "error"]
     )
 
 
 @F.arrow_udf(T.ArrayType(SHAPE_FACT))
 def _xml_shape_udf(values: pa.Array) -> pa.Array:
-    out = []
+    paths, arrays, objects = [], [], []
+    offsets, valid = [0], []
     for text in values.to_pylist():
         facts = xmlparse.shape_facts(text)
-        out.append(
-            None if facts is None else [{"path": p, "is_array": a, "is_object": o} for p, a, o in facts]
-        )
-    return pa.array(out, pa.list_(_PA_FACT))
+        valid.append(facts is not None)
+        for p, a, o in facts or ():
+            paths.append(p)
+            arrays.append(a)
+            objects.append(o)
+        offsets.append(len(paths))
+    fact = pa.StructArray.from_arrays(
+        [pa.array(paths, pa.string()), pa.array(arrays, pa.bool_()), pa.array(objects, pa.bool_())],
+        names=["path", "is_array", "is_object"],
+    )
+    return _lists(offsets, valid, fact)
 
 
 def xml_to_json(col: Column | str) -> Column:
