@@ -168,3 +168,28 @@ def json_xml_json_round_trip(spark: SparkSession, tables: str) -> DataFrame:
         reason.isNotNull().alias("bad"),
         reason.alias("reason"),
     )
+
+
+def keys_in_several_partitions(spark: SparkSession, tables: str) -> DataFrame:
+    """Keys of the XML topics stored in more than one partition, where per-key order can break."""
+    return T.keys_in_several_partitions(_read(spark, tables, "xml_messages"))
+
+
+def quarantine_reasons_by_stage(spark: SparkSession, tables: str) -> DataFrame:
+    """Rejects per conversion stage, topic and reason, with their share of the topic's rows."""
+    out = None
+    for table, make in STAGES:
+        conversion = make()
+        converted = C.convert(_read(spark, tables, table, spread=True), conversion)
+        part = T.quarantine_reasons(converted, conversion.stage)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+# Keys stored in more than one partition of a topic (DuckDB SQL over xml_messages).
+KEYS_IN_SEVERAL_PARTITIONS_SQL = """
+SELECT topic, key, count(DISTINCT "partition") AS partitions, count(*) AS messages,
+       min("partition") AS first_partition, max("partition") AS last_partition
+FROM xml_messages WHERE key IS NOT NULL
+GROUP BY topic, key HAVING count(DISTINCT "partition") > 1
+"""

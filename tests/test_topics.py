@@ -131,3 +131,14 @@ def test_bad_records_by_reason(spark, odd):
     assert set(out["reason"]) <= {
         "envelope_malformed", "xml_missing", "xml_not_string", "trace_id_missing", "trace_id_not_string", "xml_malformed",
     }
+
+
+def test_quarantine_reasons_by_stage(spark, odd, xml_pd):
+    out = A.quarantine_reasons_by_stage(spark, odd).toPandas()
+    xml = out[out["stage"] == "xml_to_json"]
+    for topic, rows in xml_pd.groupby("topic"):
+        reasons = Counter(xmlparse.convert(v)[1] for v in rows["value"] if v is not None)
+        reasons.pop(None, None)
+        got = xml[xml["topic"] == topic]
+        assert dict(zip(got["reason"], got["bad_rows"])) == dict(reasons)
+        assert all(math.isclose(s, b / len(rows)) for s, b in zip(got["share"], got["bad_rows"]))
