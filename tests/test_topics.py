@@ -124,13 +124,51 @@ def test_message_shape_profile(spark, odd, xml_pd):
     assert got == dict(expected)
 
 
+def _envelope_reason(value):
+    """The first envelope rule broken, computed without Spark (None if the envelope is fine)."""
+    import json
+
+    def pairs(items):
+        keys = [k for k, _ in items]
+        if len(keys) != len(set(keys)):
+            raise ValueError("duplicate key")
+        return dict(items)
+
+    def no_constants(name):
+        raise ValueError(name)
+
+    try:
+        obj = json.loads(value, object_pairs_hook=pairs, parse_constant=no_constants)
+    except ValueError:
+        return "envelope_malformed"
+    if not isinstance(obj, dict) or not value.lstrip(" \t\r\n").startswith("{"):
+        return "envelope_malformed"
+    if obj.get("XML") is None:
+        return "xml_missing"
+    if not isinstance(obj["XML"], str):
+        return "xml_not_string"
+    if obj.get("TRACEY_ID") is None:
+        return "trace_id_missing"
+    if not isinstance(obj["TRACEY_ID"], str):
+        return "trace_id_not_string"
+    if xmlparse.convert(obj["XML"])[1] is not None:
+        return "xml_malformed"
+    return None
+
+
 def test_bad_records_by_reason(spark, odd):
-    out = A.bad_records_by_reason(spark, odd).toPandas()
     env = table(odd, "mq_envelopes")
-    assert out["bad_records"].sum() <= env["value"].notna().sum()
-    assert set(out["reason"]) <= {
-        "envelope_malformed", "xml_missing", "xml_not_string", "trace_id_missing", "trace_id_not_string", "xml_malformed",
-    }
+    expected = Counter()
+    for _, r in env.iterrows():
+        if r["value"] is None:
+            continue
+        reason = _envelope_reason(r["value"])
+        if reason:
+            expected[(r["timestamp"].floor("h").tz_convert(None), reason)] += 1
+    out = A.bad_records_by_reason(spark, odd).toPandas()
+    got = {(pd.Timestamp(h).tz_localize(None) if pd.Timestamp(h).tzinfo else pd.Timestamp(h), reason): n
+           for h, reason, n in zip(out["hour"], out["reason"], out["bad_records"])}
+    assert got == dict(expected)
 
 
 def test_quarantine_reasons_by_stage(spark, odd, xml_pd):
