@@ -48,23 +48,6 @@ class BadXml(ValueError):
     """Raised for a document that is not well-formed XML."""
 
 
-class _Node:
-    __slots__ = ("name", "items", "runs", "cdata", "children", "attrs", "nid", "parent", "raw", "kids")
-
-    def __init__(self, name, attrs, nid=0, parent=-1):
-        self.name = name
-        self.attrs = attrs
-        # items: ordered (key, value) pairs, value a str or a _Node
-        self.items = []
-        self.runs = []  # pending character data of the current run
-        self.cdata = False
-        self.children = 0
-        self.nid = nid
-        self.parent = parent
-        self.raw = []  # every character chunk directly inside, in order
-        self.kids = []  # (name, id) of each child element, in order
-
-
 def _strip_prolog(text: str) -> str:
     """Drop a leading BOM, the declaration and a simple DOCTYPE."""
     if text.startswith("\ufeff"):
@@ -87,88 +70,6 @@ def _strip_prolog(text: str) -> str:
     return text
 
 
-def _parse(text: str, keep_nodes: bool):
-    """Parse one document; return the wrapper node and, optionally, a flat element list."""
-    body = _strip_prolog(text)
-    holder = _Node(_WRAPPER, [])
-    stack = []
-    flat = []
-    counter = [0]
-
-    def flush(node):
-        if node.runs:
-            chunk = "".join(node.runs)
-            node.runs = []
-            if node.cdata:
-                if chunk:
-                    node.items.append(("content", chunk))
-            else:
-                trimmed = chunk.strip(XML_SPACE)
-                if trimmed:
-                    if node is holder:
-                        raise BadXml("text outside the root element")
-                    node.items.append(("content", trimmed))
-
-    def start(name, attrs):
-        if not stack:  # the wrapper element itself
-            stack.append(holder)
-            return
-        parent = stack[-1]
-        flush(parent)
-        parent.children += 1
-        counter[0] += 1
-        node = _Node(name, attrs, counter[0], parent.nid)
-        if keep_nodes:
-            parent.kids.append((name, counter[0]))
-        for i in range(0, len(attrs), 2):
-            node.items.append((attrs[i], attrs[i + 1]))
-        stack.append(node)
-        if keep_nodes:
-            flat.append(node)
-
-    def end(name):
-        node = stack.pop()
-        flush(node)
-        if stack:
-            stack[-1].items.append((name, node))
-
-    def chars(data):
-        node = stack[-1]
-        node.runs.append(data)
-        if keep_nodes:
-            node.raw.append(data)
-
-    def cdata_start():
-        node = stack[-1]
-        flush(node)
-        if node is holder:
-            raise BadXml("CDATA outside the root element")
-        node.cdata = True
-
-    def cdata_end():
-        node = stack[-1]
-        flush(node)
-        node.cdata = False
-
-    def boundary(*_):
-        flush(stack[-1])
-
-    parser = xml.parsers.expat.ParserCreate()
-    parser.ordered_attributes = True
-    parser.StartElementHandler = start
-    parser.EndElementHandler = end
-    parser.CharacterDataHandler = chars
-    parser.StartCdataSectionHandler = cdata_start
-    parser.EndCdataSectionHandler = cdata_end
-    parser.CommentHandler = boundary
-    parser.ProcessingInstructionHandler = boundary
-    try:
-        parser.Parse("<" + _WRAPPER + ">" + body + "</" + _WRAPPER + ">", True)
-    except xml.parsers.expat.ExpatError as exc:
-        raise BadXml("malformed XML: " + xml.parsers.expat.ErrorString(exc.code)) from None
-    return holder, flat
-
-
 def xml_to_obj(text: str) -> dict:
     """Convert one XML document to a JSON-ready dict; raise BadXml if malformed.
 
@@ -295,21 +196,68 @@ def elements(text):
     position ``i`` of the list), ``parent`` is 0 for a root, ``attrs`` a list
     of (name, value) pairs, ``text`` all character data directly inside the
     element (untrimmed), ``children`` the number of child elements and
-    ``kids`` their (name, id) pairs in order.
+    ``kids`` their (name, id) pairs in order.  A document is accepted or
+    rejected exactly as :func:`convert` does.
     """
     if text is None:
         return None, None
     if "<" not in text:
         return [], None
+    out = []  # [id, parent, name, attrs, text chunks, children, kids]
+    stack = []
+
+    def start(name, attrs):
+        if not stack:  # the wrapper element itself
+            stack.append(0)
+            return
+        parent = stack[-1]
+        nid = len(out) + 1
+        if parent:
+            rec = out[parent - 1]
+            rec[5] += 1
+            rec[6].append((name, nid))
+        out.append([nid, parent, name, [(attrs[i], attrs[i + 1]) for i in range(0, len(attrs), 2)], [], 0, []])
+        stack.append(nid)
+
+    def end(name):
+        stack.pop()
+
+    def chars(data):
+        top = stack[-1]
+        if top:
+            out[top - 1][4].append(data)
+        elif not in_cdata[0] and data.strip(XML_SPACE):
+            raise BadXml("text outside the root element")
+
+    in_cdata = [False]
+
+    def cdata_start():
+        if stack[-1] == 0:
+            raise BadXml("CDATA outside the root element")
+        in_cdata[0] = True
+
+    def cdata_end():
+        in_cdata[0] = False
+
     try:
-        _, flat = _parse(text, keep_nodes=True)
+        body = _strip_prolog(text)
+        parser = xml.parsers.expat.ParserCreate()
+        parser.ordered_attributes = True
+        parser.buffer_text = True
+        parser.StartElementHandler = start
+        parser.EndElementHandler = end
+        parser.CharacterDataHandler = chars
+        parser.StartCdataSectionHandler = cdata_start
+        parser.EndCdataSectionHandler = cdata_end
+        try:
+            parser.Parse("<" + _WRAPPER + ">" + body + "</" + _WRAPPER + ">", True)
+        except xml.parsers.expat.ExpatError as exc:
+            raise BadXml("malformed XML: " + xml.parsers.expat.ErrorString(exc.code)) from None
     except BadXml as exc:
         return None, str(exc)
-    out = []
-    for node in flat:
-        attrs = [(node.attrs[i], node.attrs[i + 1]) for i in range(0, len(node.attrs), 2)]
-        out.append((node.nid, node.parent, node.name, attrs, "".join(node.raw), node.children, node.kids))
-    return out, None
+    for rec in out:
+        rec[4] = "".join(rec[4])
+    return [tuple(rec) for rec in out], None
 
 
 def shape_facts(text):
