@@ -117,17 +117,73 @@ def payments_by_id(accepted: DataFrame) -> DataFrame:
     )
 
 
-def merge_payments(spark: SparkSession, accepted: DataFrame, folder: str, batch_id: int) -> DataFrame:
-    """Merge a batch of accepted payments into the payments table under ``folder``.
+def _committed_versions(spark: SparkSession, folder: str) -> list[int]:
+    """Snapshot versions under ``folder`` whose table write committed (has _SUCCESS)."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    versions = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "table/_SUCCESS")):
+            versions.append(int(name.split("=", 1)[1]))
+    return sorted(versions)
+
+
+def _merge_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per id, the later of two latest records and the sum of their counts."""
+    def latest(side):
+        return F.struct(
+            F.col(f"{side}.timestamp").alias("timestamp"), F.col(f"{side}.topic").alias("topic"),
+            F.col(f"{side}.partition").alias("partition"), F.col(f"{side}.offset").alias("offset"),
+            F.col(f"{side}.amount").alias("amount"),
+        )
+
+    joined = old.alias("o").join(new.alias("n"), F.col("o.id") == F.col("n.id"), "full_outer")
+    best = F.greatest(
+        F.when(F.col("o.id").isNotNull(), latest("o")), F.when(F.col("n.id").isNotNull(), latest("n"))
+    )
+    return joined.select(
+        F.coalesce(F.col("o.id"), F.col("n.id")).alias("id"),
+        best["amount"].alias("amount"),
+        best["timestamp"].alias("timestamp"),
+        best["topic"].alias("topic"),
+        best["partition"].alias("partition"),
+        best["offset"].alias("offset"),
+        (F.coalesce(F.col("o.records"), F.lit(0)) + F.coalesce(F.col("n.records"), F.lit(0))).alias("records"),
+    )
 
-    Accepted records are appended to the table's record log under their
-    batch id (a replayed batch rewrites itself), and the keyed table is the
-    latest record per id over the whole log, so merging the same input
-    again leaves the table unchanged.
+
+def merge_payments(spark: SparkSession, accepted: DataFrame, folder: str, batch_id: int) -> DataFrame:
+    """Merge one batch of accepted payments into the payments table under ``folder``.
+
+    The table is kept as numbered snapshots, one row per payment id.  A
+    merge pre-aggregates the batch by id (partial aggregation folds a
+    recurring id per task), joins it with the latest snapshot on id (one
+    row per id on each side, so no skew) and writes the next snapshot; a
+    snapshot counts once its table write has committed.  Each snapshot
+    records which batch ids it holds, so merging a batch again returns the
+    current table unchanged.
     """
-    log = os.path.join(folder, "log")
-    append_batch(accepted, log, batch_id)
-    return payments_by_id(read_batches(spark, log))
+    versions = _committed_versions(spark, folder)
+    if versions:
+        current = os.path.join(folder, f"version={versions[-1]}")
+        merged = spark.read.parquet(os.path.join(current, "batches"))
+        if merged.filter(F.col("batch_id") == batch_id).limit(1).count():
+            return spark.read.parquet(os.path.join(current, "table"))
+        table = _merge_rows(spark.read.parquet(os.path.join(current, "table")), payments_by_id(accepted))
+        batches = merged.unionByName(spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id")))
+        nxt = versions[-1] + 1
+    else:
+        table = payments_by_id(accepted)
+        batches = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
+        nxt = 0
+    target = os.path.join(folder, f"version={nxt}")
+    batches.coalesce(1).write.mode("overwrite").parquet(os.path.join(target, "batches"))
+    table.write.mode("overwrite").parquet(os.path.join(target, "table"))
+    return spark.read.parquet(os.path.join(target, "table"))
 
 
 def upsert_payments(spark: SparkSession, tables: str) -> DataFrame:
