@@ -131,9 +131,6 @@ def json_payment_records(df: DataFrame) -> DataFrame:
     )
 
 
-LINE = "struct<sku:string,qty:int,price:double,currency:string>"
-
-
 def xml_order_records(df: DataFrame) -> DataFrame:
     """Add ``order_id``, ``lines``, ``bad`` and ``reason`` to a frame of XML order messages.
 

@@ -12,12 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayform.sources.topics import MESSAGE_SCHEMA
-
 BATCH_COLUMN = "batch_id"
 
-MESSAGE_COLUMNS = [f.name for f in MESSAGE_SCHEMA.fields]
-
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Append ``df`` to folder ``path`` as batch ``batch_id``, idempotently per id."""

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from relayform.functions import xmlparse
+from relayform.operators.convert import ENVELOPE_REASONS
 from relayform.plans import analytics as A
 
 
@@ -122,6 +123,7 @@ def test_message_shape_profile(spark, odd, xml_pd):
     out = A.message_shape_profile(spark, odd).toPandas()
     got = {r["path"]: [r["messages"], r["as_array"], r["as_object"]] for _, r in out.iterrows()}
     assert got == dict(expected)
+    assert set(out["reason"]) <= set(ENVELOPE_REASONS)
 
 
 def _envelope_reason(value):
@@ -169,6 +171,7 @@ def test_bad_records_by_reason(spark, odd):
     got = {(pd.Timestamp(h).tz_localize(None) if pd.Timestamp(h).tzinfo else pd.Timestamp(h), reason): n
            for h, reason, n in zip(out["hour"], out["reason"], out["bad_records"])}
     assert got == dict(expected)
+    assert set(out["reason"]) <= set(ENVELOPE_REASONS)
 
 
 def test_quarantine_reasons_by_stage(spark, odd, xml_pd):
