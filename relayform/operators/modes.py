@@ -51,6 +51,18 @@ def resolve(mode: str | None, outer_node: str | None) -> Resolved:
     return Resolved(ENVELOPE_TO_JSON, None, None)
 
 
+def is_fallback(mode: str | None) -> bool:
+    """True when a mode selects the envelope conversion only because nothing else matched.
+
+    Names starting with ``mq`` or ``active`` (ignoring case) ask for it on
+    purpose; anything else reaching it is most likely misspelt.
+    """
+    name = (DEFAULT_MODE if mode is None else mode).lower()
+    if name.startswith(("xml", "json", "mq", "active")):
+        return False
+    return True
+
+
 def conversion_for(resolved: Resolved) -> C.Conversion:
     """The conversion stage for a resolved job; raises for an invalid outer node."""
     if resolved.converter == XML_TO_JSON:

@@ -54,11 +54,15 @@ def table_path(base: str, name: str) -> str:
 
 
 def _shape(schema: T.StructType):
-    return [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    return sorted((f.name, f.dataType.simpleString()) for f in schema.fields)
 
 
 def check_frame(actual: T.StructType, declared: T.StructType) -> None:
-    """Raise SchemaMismatch unless ``actual`` has exactly the declared columns and types."""
+    """Raise SchemaMismatch unless ``actual`` has exactly the declared columns and types.
+
+    Column order does not matter (columns are read by name); nullability is
+    not checked, since a topic reader may give any column as null.
+    """
     if _shape(actual) != _shape(declared):
         raise SchemaMismatch(
             "source is not a message frame: expected "
