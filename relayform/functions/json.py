@@ -76,30 +76,6 @@ def string_member(obj: Column, name: str) -> Column:
     return F.when(json_type(m) == "STRING", F.try_variant_get(m, "$", "string"))
 
 
-def member_reason(obj: Column, name: str) -> Column:
-    """Why member ``name`` of a parsed object is not a JSON string; null if it is."""
-    m = member(obj, name)
-    t = json_type(m)
-    return (
-        F.when(m.isNull(), F.lit(f"{name} missing"))
-        .when(t == "VOID", F.lit(f"{name} is null"))
-        .when(t != "STRING", F.lit(f"{name} is not a string"))
-    )
-
-
-def extract_field(col: Column | str, name: str) -> Column:
-    """struct<value, reason>: a top-level string field, read strictly.
-
-    The message must be a JSON object without duplicate keys whose top
-    level holds ``name`` as a JSON string; anything else is a reason.
-    """
-    c = _col(col)
-    obj = parse_object(c)
-    reason = F.when(c.isNull(), F.lit(None)).when(obj.isNull(), F.lit(MALFORMED)).otherwise(member_reason(obj, name))
-    value = F.when(reason.isNull(), string_member(obj, name))
-    return F.struct(value.alias("value"), reason.alias("reason"))
-
-
 def with_top_field(obj: Column, name: str, value: Column) -> Column:
     """JSON text of variant object ``obj`` with top-level ``name`` set to string ``value``.
 

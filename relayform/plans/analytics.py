@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayform.functions import json as J
-from relayform.functions.xml import xml_elements, xml_shape, xml_to_json
+from relayform.functions.xml import xml_elements, xml_shape
 from relayform.operators import convert as C
 from relayform.operators import topics as T
 from relayform.sources.topics import read_messages, spread_partitions, table_path
@@ -124,6 +123,23 @@ def _tree(col) -> F.Column:
     )
 
 
+def round_trip(df: DataFrame, there: C.Conversion, back: C.Conversion) -> DataFrame:
+    """Convert each value with ``there`` and the result with ``back``.
+
+    Adds ``there`` (the intermediate value), replaces ``value`` by the value
+    after both steps and keeps ``original``; ``bad`` and ``reason`` come from
+    the first step that failed.
+    """
+    first = C.convert(df, there, keep_original=True).select(
+        *[c for c in df.columns if c != "value"], "original",
+        F.col("value").alias("there"), F.col("value"), F.col("reason").alias("_first_reason"),
+    )
+    second = C.convert(first, back)
+    return second.withColumn("reason", F.coalesce(F.col("_first_reason"), F.col("reason"))).withColumn(
+        "bad", F.col("reason").isNotNull()
+    ).drop("_first_reason")
+
+
 def xml_json_xml_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     """XML to JSON and back to XML; ``unchanged`` when the element trees are equal.
 
@@ -131,18 +147,12 @@ def xml_json_xml_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     declaration, comments and white space between tags.  Attributes come
     back as child elements, so documents with attributes change.
     """
-    df = _read(spark, tables, "xml_messages", spread=True)
-    staged = df.withColumn("_j", xml_to_json(F.col("value")))
-    back = staged.withColumn("_x", J.json_to_xml(F.col("_j.value")))
-    reason = F.coalesce(F.col("_j.reason"), F.col("_x.reason"))
-    same = _tree(F.col("value")) == _tree(F.col("_x.value"))
-    return back.select(
-        "key", "topic", "partition", "offset",
-        F.col("_j.value").alias("json"),
-        F.col("_x.value").alias("value"),
-        F.when(F.col("value").isNotNull() & reason.isNull(), F.coalesce(same, F.lit(False))).alias("unchanged"),
-        reason.isNotNull().alias("bad"),
-        reason.alias("reason"),
+    both = round_trip(_read(spark, tables, "xml_messages", spread=True), C.xml_to_json(), C.json_to_xml())
+    same = _tree(F.col("original")) == _tree(F.col("value"))
+    return both.select(
+        "key", "topic", "partition", "offset", F.col("there").alias("json"), "value",
+        F.when(F.col("original").isNotNull() & ~F.col("bad"), F.coalesce(same, F.lit(False))).alias("unchanged"),
+        "bad", "reason",
     )
 
 
@@ -152,19 +162,12 @@ def json_xml_json_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     Documents compare structurally (keys in any order).  Numbers, booleans
     and nulls come back as strings, so documents holding them change.
     """
-    df = _read(spark, tables, "json_messages", spread=True)
-    xml = J.json_to_xml(F.col("value"))
-    staged = df.withColumn("_x", xml)
-    back = staged.withColumn("_j", xml_to_json(F.col("_x.value")))
-    same = F.to_json(F.try_parse_json(F.col("value"))) == F.to_json(F.try_parse_json(F.col("_j.value")))
-    reason = F.coalesce(F.col("_x.reason"), F.col("_j.reason"))
-    return back.select(
-        "key", "topic", "partition", "offset",
-        F.col("_x.value").alias("xml"),
-        F.col("_j.value").alias("value"),
-        F.when(F.col("value").isNotNull() & reason.isNull(), F.coalesce(same, F.lit(False))).alias("unchanged"),
-        reason.isNotNull().alias("bad"),
-        reason.alias("reason"),
+    both = round_trip(_read(spark, tables, "json_messages", spread=True), C.json_to_xml(), C.xml_to_json())
+    same = F.to_json(F.try_parse_json(F.col("original"))) == F.to_json(F.try_parse_json(F.col("value")))
+    return both.select(
+        "key", "topic", "partition", "offset", F.col("there").alias("xml"), "value",
+        F.when(F.col("original").isNotNull() & ~F.col("bad"), F.coalesce(same, F.lit(False))).alias("unchanged"),
+        "bad", "reason",
     )
 
 

@@ -35,3 +35,28 @@ def test_string_leaf_json_survives_xml_and_back(spark, docs):
     for doc, row in zip(docs, back):
         assert not row.bad, row.reason
         assert json.loads(row.value) == doc
+
+
+def test_round_trip_reports(spark):
+    from relayform.plans.analytics import round_trip
+
+    xml = frame(spark, ["<a>1</a>", '<a x="1"/>', "<a>", None, "<o><b>1</b><b>2</b></o>"])
+    out = round_trip(xml, C.xml_to_json(), C.json_to_xml()).orderBy("offset").collect()
+    assert [r.bad for r in out] == [False, False, True, False, False]
+    assert out[0].there == '{"a":"1"}' and out[2].reason
+    assert out[3].value is None and out[3].original is None
+
+    js = frame(spark, ['{"a":"1"}', '{"a":1}', "[1]"])
+    back = round_trip(js, C.json_to_xml(), C.xml_to_json()).orderBy("offset").collect()
+    assert json.loads(back[0].value) == {"a": "1"} and json.loads(back[1].value) == {"a": "1"}
+    assert back[2].bad
+
+
+def test_round_trip_jobs(spark, small):
+    from relayform.plans import analytics as A
+
+    x = A.xml_json_xml_round_trip(spark, small)
+    j = A.json_xml_json_round_trip(spark, small)
+    assert x.filter("unchanged").count() > 0 and x.filter("not unchanged").count() > 0
+    assert j.filter("unchanged").count() > 0
+    assert x.filter(x.bad & x.unchanged.isNotNull()).count() == 0
