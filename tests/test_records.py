@@ -12,6 +12,7 @@ def payments(spark, fn, values):
 
 
 def test_xml_payments(spark):
+    # payments made up for the test: five valid, then deliberately broken ones
     values = [
         '<?xml version="1.0" encoding="UTF-8"?>\n<Payment><id>42</id>\n<amount>0.25</amount></Payment>',
         "<payment><id> 7 </id><amount> 1e3 </amount><note>x</note></payment>",
@@ -43,6 +44,7 @@ def test_xml_payments(spark):
 
 
 def test_json_payments(spark):
+    # payments made up for the test: four valid, then deliberately broken ones
     values = [
         '{"Payment":{"id":"42","amount":0.25}}',
         '{"Payment":{"id":"42","amount":"0.25"}}',
@@ -72,6 +74,7 @@ def test_json_payments(spark):
 
 
 def test_xml_orders(spark):
+    # orders made up for the test, some deliberately broken
     values = [
         "<order><orderId> 9 </orderId><placedAt>t</placedAt>"
         '<line no="1"><sku>SKU-1</sku><qty>007</qty><price currency="EUR">77.50</price></line>'

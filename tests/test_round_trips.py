@@ -40,6 +40,7 @@ def test_string_leaf_json_survives_xml_and_back(spark, docs):
 def test_round_trip_reports(spark):
     from relayform.plans.analytics import round_trip
 
+    # documents made up for the test; the third is truncated on purpose
     xml = frame(spark, ["<a>1</a>", '<a x="1"/>', "<a>", None, "<o><b>1</b><b>2</b></o>"])
     out = round_trip(xml, C.xml_to_json(), C.json_to_xml()).orderBy("offset").collect()
     assert [r.bad for r in out] == [False, False, True, False, False]

@@ -99,6 +99,7 @@ def test_write_messages_replay_and_append(spark, small):
 
 
 def test_fail_policy_stops_and_writes_nothing(spark):
+    # the second document is deliberately truncated, made up for the test
     df = frame(spark, ["<a>1</a>", "<a>", "<b/>"])
     folder = os.path.join(tempfile.mkdtemp(prefix="relayform-f-"), "out")
     with pytest.raises(Exception) as info:
@@ -108,6 +109,7 @@ def test_fail_policy_stops_and_writes_nothing(spark):
 
 
 def test_skip_policy_counts_and_drops(spark):
+    # the second document is deliberately truncated, made up for the test
     df = frame(spark, ["<a>1</a>", "<a>", None, "<b/>"])
     obs = Observation("skip")
     out = route(df, C.xml_to_json(), "skip", observe=obs).collect()
