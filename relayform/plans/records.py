@@ -117,19 +117,27 @@ def payments_by_id(accepted: DataFrame) -> DataFrame:
     )
 
 
-def _committed_versions(spark: SparkSession, folder: str) -> list[int]:
-    """Snapshot versions under ``folder`` whose table write committed (has _SUCCESS)."""
+def _versions(spark: SparkSession, folder: str) -> tuple[list[int], int]:
+    """(committed snapshot versions under ``folder``, the next unused version number).
+
+    A version is committed once its table write has finished (``_SUCCESS``);
+    a folder left by an interrupted merge is skipped, never reused.
+    """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(root):
-        return []
-    versions = []
+        return [], 0
+    committed, seen = [], [-1]
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if name.startswith("version=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "table/_SUCCESS")):
-            versions.append(int(name.split("=", 1)[1]))
-    return sorted(versions)
+        if not name.startswith("version="):
+            continue
+        number = int(name.split("=", 1)[1])
+        seen.append(number)
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "table/_SUCCESS")):
+            committed.append(number)
+    return sorted(committed), max(seen) + 1
 
 
 def _merge_rows(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -167,7 +175,7 @@ def merge_payments(spark: SparkSession, accepted: DataFrame, folder: str, batch_
     records which batch ids it holds, so merging a batch again returns the
     current table unchanged.
     """
-    versions = _committed_versions(spark, folder)
+    versions, nxt = _versions(spark, folder)
     if versions:
         current = os.path.join(folder, f"version={versions[-1]}")
         merged = spark.read.parquet(os.path.join(current, "batches"))
@@ -175,14 +183,12 @@ def merge_payments(spark: SparkSession, accepted: DataFrame, folder: str, batch_
             return spark.read.parquet(os.path.join(current, "table"))
         table = _merge_rows(spark.read.parquet(os.path.join(current, "table")), payments_by_id(accepted))
         batches = merged.unionByName(spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id")))
-        nxt = versions[-1] + 1
     else:
         table = payments_by_id(accepted)
         batches = spark.range(1).select(F.lit(batch_id).cast("bigint").alias("batch_id"))
-        nxt = 0
     target = os.path.join(folder, f"version={nxt}")
-    batches.coalesce(1).write.mode("overwrite").parquet(os.path.join(target, "batches"))
-    table.write.mode("overwrite").parquet(os.path.join(target, "table"))
+    batches.coalesce(1).write.parquet(os.path.join(target, "batches"))
+    table.write.parquet(os.path.join(target, "table"))
     return spark.read.parquet(os.path.join(target, "table"))
 
 
