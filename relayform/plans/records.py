@@ -20,6 +20,42 @@ from relayform.sources.sinks import append_batch, read_batches
 from relayform.sources.topics import read_messages, spread_partitions, table_path
 
 RECORD_COLUMNS = ["key", "topic", "partition", "offset", "id", "amount", "bad"]
+
+# Typed (id, amount) rows of the JSON payment topic (DuckDB SQL over payment_messages).
+JSON_TO_RECORDS_SQL = r"""
+WITH m AS (
+  SELECT *, CASE WHEN json_valid(value) THEN value END AS j
+  FROM payment_messages WHERE topic = 'pay.json.in'
+), o AS (
+  SELECT *, coalesce(json_type(j) = 'OBJECT' AND ltrim(value, ' ' || chr(9) || chr(10) || chr(13)) LIKE '{%'
+                     AND len(json_keys(j)) = len(list_distinct(json_keys(j))), false) AS ok
+  FROM m
+), p AS (
+  SELECT *, CASE WHEN ok AND json_type(j, '$.Payment') = 'OBJECT' THEN json_extract(j, '$.Payment') END AS pay
+  FROM o
+), f AS (
+  SELECT *,
+    json_type(pay, '$.id') AS id_t,
+    json_type(pay, '$.amount') AS amt_t,
+    regexp_replace(json_extract_string(pay, '$.amount'), '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g') AS amt_s
+  FROM p
+), a AS (
+  SELECT *,
+    CASE WHEN amt_t IN ('UBIGINT', 'BIGINT', 'HUGEINT', 'DOUBLE') THEN CAST(json_extract(pay, '$.amount') AS DOUBLE)
+         WHEN amt_t = 'VARCHAR' AND regexp_full_match(amt_s, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+         THEN CAST(amt_s AS DOUBLE) END AS amt
+  FROM f
+), g AS (
+  SELECT *, pay IS NOT NULL AND len(json_keys(pay)) = len(list_distinct(json_keys(pay)))
+            AND id_t = 'VARCHAR' AND amt IS NOT NULL AS good
+  FROM a
+)
+SELECT key, topic, "partition", "offset",
+  CASE WHEN good THEN json_extract_string(pay, '$.id') END AS id,
+  CASE WHEN good THEN amt END AS amount,
+  value IS NOT NULL AND NOT coalesce(good, false) AS bad
+FROM g
+"""
 TABLE_COLUMNS = ["key", "topic", "partition", "offset", "timestamp", "id", "amount"]
 XML_PAYMENTS = "pay.xml.in"
 JSON_PAYMENTS = "pay.json.in"
