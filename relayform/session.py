@@ -18,7 +18,10 @@ def build_session(master: str | None = None, app_name: str = "relayform", **conf
     """A session with the settings conversions rely on.
 
     UTC session time (hours and windows are UTC), adaptive execution on,
-    and the web UI off.  Extra ``conf`` items are applied as given.
+    and the web UI off.  Arrow batches for the XML step are capped at 2,048
+    records: messages can be tens of KB, and the default 10,000 would put
+    hundreds of MB into one Python worker at a time.  Extra ``conf`` items
+    are applied as given.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -28,6 +31,7 @@ def build_session(master: str | None = None, app_name: str = "relayform", **conf
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
     }
     settings.update(conf)
     for k, v in settings.items():
