@@ -141,3 +141,32 @@ def test_converter_job_report(spark, small):
     xml = rows["orders-xml-to-json"]
     stored = read_messages(spark, table_path(small, "xml_messages")).filter(F.col("topic") == "ops.orders.xml").count()
     assert xml.rows_in == stored and xml.rows_out + xml.bad_rows == stored
+
+
+def test_app_runs_one_configured_job(spark, small):
+    from relayform.plans.app import start_from
+
+    base = tempfile.mkdtemp(prefix="relayform-app-")
+    env = {
+        "MODE": "JSON_TO_XML",
+        "XML_OUTER_NODE": "orderMessage",
+        "INPUT_KAFKA_TOPIC": table_path(small, "json_messages"),
+        "OUTPUT_KAFKA_TOPIC": os.path.join(base, "out"),
+        "APP_NAME": "app-test",
+        "BAD_RECORDS": "quarantine",
+        "TRIGGER": "available-now",
+    }
+    query = start_from(spark, env)
+    query.awaitTermination()
+    assert query.exception() is None
+    out = CS.sink_output(spark, env["OUTPUT_KAFKA_TOPIC"])
+    expected = P.json_to_xml_wrapped(spark, small).filter(~F.col("bad"))
+    cols = ["key", "topic", "partition", "offset", "value"]
+    assert multiset(out, cols) == multiset(expected, cols)
+
+
+def test_app_refuses_invalid_outer_node(spark, small):
+    from relayform.plans.app import start_from
+
+    with pytest.raises(ValueError):
+        start_from(spark, {"MODE": "jsonToXml", "XML_OUTER_NODE": " batch "})
