@@ -152,7 +152,7 @@ def test_app_runs_one_configured_job(spark, small):
         "XML_OUTER_NODE": "orderMessage",
         "INPUT_KAFKA_TOPIC": table_path(small, "json_messages"),
         "OUTPUT_KAFKA_TOPIC": os.path.join(base, "out"),
-        "APP_NAME": "app-test",
+        "APP_NAME": "app-test-" + os.path.basename(base),
         "BAD_RECORDS": "quarantine",
         "TRIGGER": "available-now",
     }
