@@ -1,10 +1,11 @@
 """Message conversions as DataFrame operators.
 
 A :class:`Conversion` is a named stage that, over a message frame (columns
-``value`` and, where it needs them, ``headers``), adds the converted
-value and the reason the record is bad.  A null value converts to null with no reason.  Conversions run no
-action and change neither keys nor partitioning, so the same conversion
-serves a batch table and a stream, and the plan stays one narrow stage.
+``value`` and, where it needs them, ``headers``), adds the converted value
+and the reason the record is bad.  A null value converts to null with no
+reason.  Conversions run no action and change neither keys nor
+partitioning, so the same conversion serves a batch table and a stream,
+and the plan stays one narrow stage.
 """
 
 from __future__ import annotations

@@ -91,8 +91,12 @@ def spread_partitions(df: DataFrame) -> DataFrame:
     A large table already has more scan partitions than cores, and then
     this returns ``df`` unchanged: no shuffle is added.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # a session without the RDD API (Spark Connect): leave the plan as it is
+        return df
+    if partitions >= target:
         return df
     return df.repartition(target)
 
