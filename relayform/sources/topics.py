@@ -77,8 +77,9 @@ def read_messages(spark: SparkSession, path: str, raw: bool = False, spread: boo
     see :func:`spread_partitions`.
     """
     declared = RAW_SCHEMA if raw else MESSAGE_SCHEMA
-    check_frame(spark.read.parquet(path).schema, declared)
-    df = spark.read.schema(declared).parquet(path)
+    stored = spark.read.parquet(path)
+    check_frame(stored.schema, declared)
+    df = stored.select(*[f.name for f in declared.fields])
     return spread_partitions(df) if spread else df
 
 
@@ -132,13 +133,19 @@ def _stream_folder(spark: SparkSession, path: str):
 
 
 def read_kafka_stream(
-    spark: SparkSession, bootstrap_servers: str, topic: str, max_offsets_per_trigger: int | None = None
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Streaming read of a live topic as a raw message frame, from the earliest offset.
 
-    ``minPartitions`` splits large offset ranges so a topic with fewer
-    partitions than cores still converts on every core; offsets within a
-    split stay in order.  Needs the Spark Kafka connector on the classpath.
+    Each topic partition is read by one task, so a key's records leave in
+    the order they arrived.  ``min_partitions`` splits large offset ranges
+    over more tasks for throughput, but then records of one key may be
+    written out of order; use it only where that does not matter.  Needs
+    the Spark Kafka connector on the classpath.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -146,8 +153,9 @@ def read_kafka_stream(
         .option("subscribe", topic)
         .option("startingOffsets", "earliest")
         .option("includeHeaders", "true")
-        .option("minPartitions", str(spark.sparkContext.defaultParallelism))
     )
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return (
