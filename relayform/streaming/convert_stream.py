@@ -131,15 +131,15 @@ class StageCounter(StreamingQueryListener):
         pass
 
     def counts(self, query: StreamingQuery, stage: str, wait_seconds: float = 30.0) -> dict:
-        """Counts of one run, once the listener has seen the run's last batch.
+        """Counts of one run, once the listener has seen the run's last batch with counts.
 
         Progress events arrive asynchronously but in order, so having seen
-        the last batch means every earlier one has been added.
+        that batch means every earlier one has been added.
         """
-        last = query.lastProgress
-        if last is not None:
+        reported = [p.batchId for p in query.recentProgress if stage in (p.observedMetrics or {})]
+        if reported:
             deadline = time.monotonic() + wait_seconds
-            while self.last_batch.get(str(query.runId), -1) < last["batchId"] and time.monotonic() < deadline:
+            while self.last_batch.get(str(query.runId), -1) < max(reported) and time.monotonic() < deadline:
                 time.sleep(0.05)
         return dict(self.totals.get((str(query.runId), stage), {}))
 
