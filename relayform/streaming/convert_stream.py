@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from relayform.operators.convert import Conversion
 from relayform.operators.policy import OUTPUT, QUARANTINE, route
-from relayform.sources.topics import decode_messages, read_message_stream
+from relayform.sources.topics import decode_messages, read_kafka_stream, read_message_stream
 
 OUTPUT_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "headers"]
 QUARANTINE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "stage", "reason"]
@@ -78,6 +78,21 @@ def start(spark: SparkSession, job: StreamJob, available_now: bool = True, proce
     return writer.start()
 
 
+def kafka_rows(raw: DataFrame, job: StreamJob, output_topic: str, quarantine_topic: str) -> DataFrame:
+    """Rows for a Kafka sink from a raw message frame: key, value, headers and destination topic.
+
+    Each row goes to the output or the quarantine topic by its route;
+    rejected rows leave with their original bytes, converted ones as UTF-8.
+    """
+    src = decode_messages(raw.withColumn("raw_value", F.col("value")))
+    routed = route(src, job.conversion, job.policy, observe=job.conversion.stage)
+    quarantined = F.col("route") == QUARANTINE
+    dest = F.when(quarantined, F.lit(quarantine_topic)).otherwise(F.lit(output_topic))
+    value = F.when(quarantined, F.col("raw_value")).otherwise(F.encode(F.col("value"), "UTF-8"))
+    key = F.encode(F.col("key"), "UTF-8")
+    return routed.select(key.alias("key"), value.alias("value"), "headers", dest.alias("topic"))
+
+
 def start_kafka(
     spark: SparkSession,
     job: StreamJob,
@@ -86,18 +101,10 @@ def start_kafka(
     quarantine_topic: str,
     source_topic: str,
 ) -> StreamingQuery:
-    """The same job between live topics (needs the Spark Kafka connector).
-
-    Each row is sent to the output or the quarantine topic by its route;
-    the sink is at least once.
-    """
-    from relayform.sources.topics import read_kafka_stream
-
-    src = decode_messages(read_kafka_stream(spark, bootstrap_servers, source_topic))
-    routed = route(src, job.conversion, job.policy, observe=job.conversion.stage)
-    dest = F.when(F.col("route") == OUTPUT, F.lit(output_topic)).otherwise(F.lit(quarantine_topic))
+    """The same job between live topics (needs the Spark Kafka connector); at least once."""
+    raw = read_kafka_stream(spark, bootstrap_servers, source_topic)
     return (
-        routed.select("key", "value", "headers", dest.alias("topic"))
+        kafka_rows(raw, job, output_topic, quarantine_topic)
         .writeStream.format("kafka")
         .option("kafka.bootstrap.servers", bootstrap_servers)
         .option("checkpointLocation", job.checkpoint)

@@ -170,3 +170,19 @@ def test_app_refuses_invalid_outer_node(spark, small):
 
     with pytest.raises(ValueError):
         start_from(spark, {"MODE": "jsonToXml", "XML_OUTER_NODE": " batch "})
+
+
+def test_kafka_rows_route_and_keep_original_bytes(spark):
+    import datetime as dt
+
+    from relayform.sources.topics import RAW_SCHEMA
+
+    ts = dt.datetime(2026, 11, 2, tzinfo=dt.timezone.utc)
+    # raw records made up for the test; the second is truncated on purpose
+    rows = [(b"k1", b"<a>1</a>", "in", 0, 1, ts, 0, [{"key": "b3", "value": b"t-s-1"}]),
+            (b"k2", b"<a>\xff", "in", 0, 2, ts, 0, None)]
+    job = CS.StreamJob("kafka-rows", "unused", C.xml_to_json(), "unused", "unused")
+    out = CS.kafka_rows(spark.createDataFrame(rows, RAW_SCHEMA), job, "out", "out.quarantine").collect()
+    assert [r.topic for r in out] == ["out", "out.quarantine"]
+    assert bytes(out[0].value) == b'{"a":"1"}' and bytes(out[1].value) == b"<a>\xff"
+    assert bytes(out[0].key) == b"k1" and out[0].headers[0]["key"] == "b3"
