@@ -1,7 +1,8 @@
 """Typed records from XML and JSON messages.
 
 XML documents arrive here as flat element rows (``xml_elements``): id,
-parent, name, attributes, direct text and child count.  Picking required
+parent, name, attributes, direct text, child count and the (name, id) of
+each child, so a child is found by name without scanning the document.  Picking required
 fields, checking that each occurs once and holds only text, and reading
 numbers are all Spark higher-order functions over that array, so the
 only Python step is the parse itself.  JSON payments are read straight

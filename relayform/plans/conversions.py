@@ -2,8 +2,9 @@
 
 Each job takes a session and the folder holding the topic tables
 (``<name>.parquet``) and returns a DataFrame; nothing runs until the
-caller acts on it.  Conversions are narrow: one row out per row in, no
-shuffle, filters and column pruning reach the Parquet scan.
+caller acts on it.  Conversions are narrow: one row out per row in, and
+filters and column pruning reach the Parquet scan.  The only shuffle is
+the round-robin spread of an input with fewer partitions than cores.
 """
 
 from __future__ import annotations
