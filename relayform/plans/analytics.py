@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relayform.functions.xml import xml_elements, xml_shape
+from relayform.functions import headers as H
+from relayform.functions import json as J
 from relayform.operators import convert as C
 from relayform.operators import topics as T
 from relayform.sources.topics import read_messages, spread_partitions, table_path
@@ -194,3 +196,46 @@ SELECT topic, key, count(DISTINCT "partition") AS partitions, count(*) AS messag
 FROM xml_messages WHERE key IS NOT NULL
 GROUP BY topic, key HAVING count(DISTINCT "partition") > 1
 """
+
+
+TRACE_TABLES = ["xml_messages", "json_messages", "mq_envelopes", "payment_messages"]
+
+
+def trace_activity(spark: SparkSession, tables: str) -> DataFrame:
+    """Where each trace id travels: records per topic carrying it, from b3 headers and envelope trace ids."""
+    sightings = None
+    for table in TRACE_TABLES:
+        df = _read(spark, tables, table)
+        part = df.select(H.b3_trace_id("headers").alias("trace_id"), "topic", F.lit("b3_header").alias("source"), "timestamp")
+        if table == "mq_envelopes":
+            envelope = df.withColumn("_obj", J.parse_object(F.col("value"))).select(
+                J.string_member(F.col("_obj"), C.TRACE_FIELD).alias("trace_id"), "topic",
+                F.lit("envelope").alias("source"), "timestamp",
+            )
+            part = part.unionByName(envelope)
+        sightings = part if sightings is None else sightings.unionByName(part)
+    return T.trace_activity(sightings)
+
+
+# Records per trace id, topic and source, with first and last record time (DuckDB SQL).
+TRACE_ACTIVITY_SQL = """
+WITH headers AS (
+  SELECT split_part(decode(list_filter(headers, lambda h: h.key = 'b3')[-1].value), '-', 1) AS trace_id,
+         topic, 'b3_header' AS source, "timestamp"
+  FROM (SELECT headers, topic, "timestamp" FROM xml_messages
+        UNION ALL SELECT headers, topic, "timestamp" FROM json_messages
+        UNION ALL SELECT headers, topic, "timestamp" FROM mq_envelopes
+        UNION ALL SELECT headers, topic, "timestamp" FROM payment_messages)
+), envelopes AS (
+  SELECT CASE WHEN ok AND json_type(j, '$.TRACEY_ID') = 'VARCHAR' THEN json_extract_string(j, '$.TRACEY_ID') END AS trace_id,
+         topic, 'envelope' AS source, "timestamp"
+  FROM (
+    SELECT *, coalesce(json_type(j) = 'OBJECT' AND len(json_keys(j)) = len(list_distinct(json_keys(j))), false) AS ok
+    FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS j FROM mq_envelopes)
+  )
+)
+SELECT trace_id, topic, source, count(*) AS records, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM (SELECT * FROM headers UNION ALL SELECT * FROM envelopes)
+WHERE trace_id IS NOT NULL
+GROUP BY trace_id, topic, source
+"""
