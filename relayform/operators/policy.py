@@ -83,3 +83,21 @@ def outputs(routed: DataFrame, columns: list[str]) -> DataFrame:
 def quarantined(routed: DataFrame, columns: list[str]) -> DataFrame:
     """The quarantine route of a routed frame, as ``columns``."""
     return routed.filter(F.col("route") == QUARANTINE).select(*columns)
+
+
+def replay_quarantine(quarantine: DataFrame, conversion: Conversion, repair=None) -> DataFrame:
+    """Re-run quarantined records of ``conversion``'s stage, after an optional repair.
+
+    ``quarantine`` holds the original values with ``stage`` and ``reason``;
+    ``repair`` is a ``Column -> Column`` function applied to each value
+    first.  Returns the routed frame: records that now convert go to the
+    output route, the rest stay quarantined with their original value.
+    """
+    held = quarantine.filter(F.col("stage") == conversion.stage).drop("stage", "reason", "route")
+    original = held.withColumn("_held", F.col("value"))
+    if repair is not None:
+        original = original.withColumn("value", repair(F.col("value")))
+    routed = route(original, conversion, "quarantine")
+    return routed.withColumn(
+        "value", F.when(F.col("route") == QUARANTINE, F.col("_held")).otherwise(F.col("value"))
+    ).drop("_held")

@@ -102,3 +102,23 @@ def test_observe_stage_matches_batch_counts(spark, small):
 def test_wrapped_stream_takes_outer_node_from_settings(spark, small):
     out = S.json_topic_to_wrapped_xml(spark, small)
     assert out.filter(F.col("value").isNotNull() & ~F.col("value").startswith("<orderMessage")).count() == 0
+
+
+def test_quarantine_replay_recovers_repaired_records_once(spark, small):
+    import re
+
+    from relayform.functions import xmlparse
+
+    out = J.quarantine_replay(spark, small).collect()
+    stored = read_messages(spark, table_path(small, "xml_messages")).collect()
+    expected = []
+    for r in stored:
+        if r.value is None or xmlparse.convert(r.value)[1] is None:
+            continue
+        fixed = re.sub(r"&(?!(?:[A-Za-z_][A-Za-z0-9._-]*|#[0-9]+|#x[0-9A-Fa-f]+);)", "&amp;",
+                       r.value.replace("&nbsp;", "&#160;"))
+        converted, reason = xmlparse.convert(fixed)
+        if reason is None:
+            expected.append((r.topic, r.partition, r.offset, converted))
+    got = sorted(((r.topic, r.partition, r.offset, r.value) for r in out), key=repr)
+    assert got == sorted(expected, key=repr)
