@@ -92,15 +92,15 @@ def with_top_field(obj: Column, name: str, value: Column) -> Column:
 def _keys_are_names(norm: Column) -> Column:
     """True when every object key of a compact JSON text is an XML name (no prefix).
 
-    Every string token is matched in one left-to-right scan, so matches never
-    start inside a string.  Two scans in lockstep give each token's text and
-    whether a colon follows it (a key); only keys are checked.
+    One left-to-right scan matches every string token with the colon that
+    follows it, if any, so matches never start inside a string; a token
+    ending in '":' is exactly a key.
     """
-    token = _STRING_TOKEN + "(:?)"
-    texts = F.regexp_extract_all(norm, F.lit(token), 1)
-    colons = F.regexp_extract_all(norm, F.lit(token), 2)
-    checked = F.zip_with(texts, colons, lambda t, c: (c != F.lit(":")) | t.rlike(NCNAME_JAVA))
-    return F.forall(checked, lambda ok: ok)
+    tokens = F.regexp_extract_all(norm, F.lit(_STRING_TOKEN + ":?"), 0)
+    return F.forall(
+        tokens,
+        lambda t: ~t.endswith('":') | F.regexp_extract(t, r'(?s)\A"(.*)":\z', 1).rlike(NCNAME_JAVA),
+    )
 
 
 def xml_unsafe_reason(norm: Column) -> Column:
