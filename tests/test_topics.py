@@ -198,3 +198,18 @@ def test_hour_is_utc_in_any_session_zone(spark):
         assert got == int(dt.datetime(2026, 11, 2, 10, 0, tzinfo=dt.timezone.utc).timestamp())
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_hot_keys_with_a_dominant_key_and_ties(spark):
+    from helpers import frame
+    from relayform.operators.topics import hot_keys
+
+    # keys made up for the test: one holds a third of the rows, many tie, some are null or padded
+    keys = ["hot"] * 300 + [f"k{i:03d}" for i in range(200) for _ in range(3)] + [None] * 50 + [" k001"] * 3
+    df = frame(spark, ["v"] * len(keys), keys=keys)
+    out = hot_keys(df, k=10, buckets=16).orderBy("rank").collect()
+    counts = Counter(k for k in keys if k is not None)
+    expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0].encode("utf-8")))[:10]
+    assert [(r.key, r.messages) for r in out] == expected
+    assert [r.rank for r in out] == list(range(1, 11))
+    assert math.isclose(out[0].share, 300 / len(keys))
