@@ -186,3 +186,27 @@ def test_kafka_rows_route_and_keep_original_bytes(spark):
     assert [r.topic for r in out] == ["out", "out.quarantine"]
     assert bytes(out[0].value) == b'{"a":"1"}' and bytes(out[1].value) == b"<a>\xff"
     assert bytes(out[0].key) == b"k1" and out[0].headers[0]["key"] == "b3"
+
+
+def test_window_counts_keep_state_for_late_records_across_restart(spark):
+    import datetime as dt
+
+    from helpers import frame
+
+    base = tempfile.mkdtemp(prefix="relayform-win-")
+    landing, sink, ckpt = (os.path.join(base, n) for n in ("landing", "counts", "ckpt"))
+    t0 = dt.datetime(2026, 11, 2, 10, 3, tzinfo=dt.timezone.utc)
+    late = dt.datetime(2026, 11, 4, 12, 0, tzinfo=dt.timezone.utc)
+    # records made up for the test; the third is truncated on purpose
+    first = frame(spark, ["<a/>", "<a/>", "<a>"], timestamps=[t0, t0, t0])
+    first.write.parquet(landing)
+    q = S.windowed_counts(spark, landing, sink, ckpt)
+    q.awaitTermination()
+    # second delivery: a newer window, then a record two days late for the first window
+    second = frame(spark, ["<b/>", "<a"], timestamps=[late, t0]).withColumn("offset", F.col("offset") + 10)
+    second.write.mode("append").parquet(landing)
+    q = S.windowed_counts(spark, landing, sink, ckpt)
+    q.awaitTermination()
+    got = {(r.window_start.hour, r.window_start.minute): (r.rows, r.bad_rows)
+           for r in S.current_window_counts(spark, sink).collect()}
+    assert got == {(10, 0): (4, 2), (12, 0): (1, 0)}
