@@ -210,3 +210,24 @@ def test_window_counts_keep_state_for_late_records_across_restart(spark):
     got = {(r.window_start.hour, r.window_start.minute): (r.rows, r.bad_rows)
            for r in S.current_window_counts(spark, sink).collect()}
     assert got == {(10, 0): (4, 2), (12, 0): (1, 0)}
+
+
+def test_continuous_run_resumes_after_backfill(spark, small):
+    base = tempfile.mkdtemp(prefix="relayform-bf-")
+    landing = os.path.join(base, "landing")
+    stored = read_messages(spark, table_path(small, "xml_messages"))
+    # two deliveries of the stored rows, split by partition number
+    stored.filter("partition < 6").write.parquet(landing)
+    job = CS.StreamJob("backfill-test", landing, C.xml_to_json(), os.path.join(base, "sink"), os.path.join(base, "ckpt"))
+    CS.run_available(spark, job)
+    first = CS.read_sink(spark, job.sink).count()
+    assert first == stored.filter("partition < 6").count()
+    stored.filter("partition >= 6").write.mode("append").parquet(landing)
+    query = CS.start(spark, job, available_now=False, processing_time="1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    committed = CS.read_sink(spark, job.sink)
+    assert committed.count() == stored.count()
+    assert committed.groupBy(*ID).count().filter("count > 1").count() == stored.groupBy(*ID).count().filter("count > 1").count()
