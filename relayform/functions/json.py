@@ -1,6 +1,6 @@
 """JSON column functions, built only from Spark's own expressions.
 
-Every function here stays inside the JVM and whole-stage code generation:
+Every function here is a built-in Spark expression that runs in the JVM:
 ``try_parse_json`` gives a variant (and rejects duplicate keys, unquoted
 keys and single quotes), ``try_variant_get`` and ``schema_of_variant`` read
 top-level members strictly by JSON type, and ``to_xml`` writes XML.  Checks
