@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from relayform.operators import convert as C
@@ -122,3 +123,26 @@ def test_quarantine_replay_recovers_repaired_records_once(spark, small):
             expected.append((r.topic, r.partition, r.offset, converted))
     got = sorted(((r.topic, r.partition, r.offset, r.value) for r in out), key=repr)
     assert got == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_decode_matches_python_utf8_replacement(spark, data_root, scale):
+    import re
+
+    import pyarrow.parquet as pq
+
+    from relayform.plans import conversions as P
+
+    def collapse(text):
+        return None if text is None else re.sub("\ufffd+", "\ufffd", text)
+
+    table = pq.read_table(os.path.join(data_root, scale, "raw_records.parquet")).to_pylist()
+    expected = sorted(
+        ((r["topic"], r["partition"], r["offset"],
+          collapse(None if r["key"] is None else r["key"].decode("utf-8", "replace")),
+          collapse(None if r["value"] is None else r["value"].decode("utf-8", "replace"))) for r in table),
+        key=repr,
+    )
+    got = sorted(((r.topic, r.partition, r.offset, collapse(r.key), collapse(r.value))
+                  for r in P.decode_raw_messages(spark, os.path.join(data_root, scale)).collect()), key=repr)
+    assert got == expected
