@@ -104,3 +104,75 @@ def test_helper_matches_dom_conversion(data_root, scale):
         assert json.loads(mine) == other, text
         checked += 1
     assert checked > 0
+
+
+def _dom_root(text):
+    if "<" not in text:
+        return None, True
+    try:
+        doc = xml.dom.minidom.parseString("<w>" + _prolog_free(text) + "</w>")
+    except ExpatError:
+        return None, False
+    roots = [n for n in doc.documentElement.childNodes if n.nodeType == n.ELEMENT_NODE]
+    return (roots[0] if len(roots) == 1 else None), True
+
+
+def _kids(el, name):
+    return [n for n in el.childNodes if n.nodeType == n.ELEMENT_NODE and n.tagName == name]
+
+
+def _text(els):
+    if len(els) != 1 or any(n.nodeType == n.ELEMENT_NODE for n in els[0].childNodes):
+        return None
+    return "".join(n.data for n in els[0].childNodes
+                   if n.nodeType in (n.TEXT_NODE, n.CDATA_SECTION_NODE)).strip(SPACE)
+
+
+def _number(text, pattern, cast):
+    return cast(text) if text is not None and re.fullmatch(pattern, text) else None
+
+
+def dom_order(text):
+    """(order_id, lines) of an order document, or None when it is not a readable order."""
+    root, ok = _dom_root(text)
+    if not ok or root is None:
+        return None
+    order_id = _text(_kids(root, "orderId"))
+    if order_id is None:
+        return None
+    lines = _kids(root, "line") + [line for group in _kids(root, "lines") for line in _kids(group, "line")]
+    order = {id(n): i for i, n in enumerate(root.getElementsByTagName("line"))}
+    lines.sort(key=lambda n: order[id(n)])
+    out = []
+    for line in lines:
+        prices = _kids(line, "price")
+        qty = _number(_text(_kids(line, "qty")), r"[+-]?[0-9]+", int)
+        out.append((
+            _text(_kids(line, "sku")),
+            qty if qty is not None and -2**31 <= qty < 2**31 else None,
+            _number(_text(prices), r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?", float),
+            prices[0].getAttribute("currency") if len(prices) == 1 and prices[0].hasAttribute("currency") else None,
+        ))
+    return order_id, out
+
+
+def test_order_records_match_dom_extraction(spark, data_root):
+    from relayform.plans.records import xml_orders_to_records
+
+    folder = os.path.join(data_root, "sf0.01")
+    stored = {(r["topic"], r["partition"], r["offset"]): r["value"]
+              for r in pq.read_table(os.path.join(folder, "xml_messages.parquet")).to_pylist()}
+    checked = 0
+    for r in xml_orders_to_records(spark, folder).collect():
+        text = stored[(r.topic, r.partition, r.offset)]
+        if text is None:
+            assert not r.bad and r.order_id is None
+            continue
+        expected = dom_order(text)
+        if expected is None:
+            assert r.bad, text
+            continue
+        assert not r.bad, text
+        assert (r.order_id, [tuple(line) for line in r.lines]) == expected, text
+        checked += 1
+    assert checked > 1000
