@@ -176,3 +176,33 @@ def test_order_records_match_dom_extraction(spark, data_root):
         assert (r.order_id, [tuple(line) for line in r.lines]) == expected, text
         checked += 1
     assert checked > 1000
+
+
+def dom_payment(text):
+    """(id, amount) of a payment document, or None when it does not conform."""
+    root, ok = _dom_root(text)
+    if not ok or root is None:
+        return None
+    pid, amount_text = _text(_kids(root, "id")), _text(_kids(root, "amount"))
+    amount = _number(amount_text, r"[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?", float)
+    if pid is None or amount is None:
+        return None
+    return pid, amount
+
+
+def test_payment_records_match_dom_extraction(spark, data_root):
+    from relayform.plans.records import xml_to_records
+
+    folder = os.path.join(data_root, "sf0.01")
+    stored = {(r["topic"], r["partition"], r["offset"]): r["value"]
+              for r in pq.read_table(os.path.join(folder, "payment_messages.parquet")).to_pylist()}
+    checked = 0
+    for r in xml_to_records(spark, folder).collect():
+        text = stored[(r.topic, r.partition, r.offset)]
+        if text is None:
+            assert not r.bad and r.id is None
+            continue
+        expected = dom_payment(text)
+        assert (None if r.bad else (r.id, r.amount)) == expected, text
+        checked += 1
+    assert checked > 500
