@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayform.llm import byte_bpe, exact_dedup, simhash, source_mix, token_counts, toxicity
+from relayform.llm import byte_bpe, exact_dedup, line_dedup, neighbours, pitman_yor, quality, simhash, source_mix, token_counts, toxicity
 from relayform.llm.text import read_table
 
 
@@ -65,3 +65,28 @@ def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
 def mark_exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Every document with the document that stays for its text."""
     return exact_dedup.mark_duplicates(read_table(spark, tables, "documents"))
+
+
+def find_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    vectors = read_table(spark, tables, "embeddings")
+    return neighbours.nearest(vectors, F.col("vec_id") % 50 == 0, k=5)
+
+
+def score_language(spark: SparkSession, tables: str) -> DataFrame:
+    """Log10 probability of every document under a model learnt from four fifths of them."""
+    docs = read_table(spark, tables, "documents")
+    held_out = toxicity.crc_fold(F.col("doc_id")) == 1
+    scores = pitman_yor.score_texts(docs, ~held_out)
+    return scores.withColumn("held_out", held_out)
+
+
+def remove_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document without the lines that match an earlier line of any document."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return line_dedup.drop_repeated_lines(docs)
+
+
+def judge_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether its language's limit keeps it."""
+    return quality.classify(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
