@@ -15,7 +15,7 @@ lose to any other.  Where rows repeat both id and text, one of them stays.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relayform.llm.text import lower_ascii
@@ -63,8 +63,13 @@ def mark_duplicates(docs: DataFrame, salts: int = 64) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame, salts: int = 64) -> DataFrame:
     """``docs`` with one whole row left for each different text, all columns as they were."""
+    # Both sides carry the id as text, so that nulls join too and the rows are shuffled once for both steps.
     rows = _digested(docs, F.struct("*").alias("_row")).drop("_norm")
-    once = rows.dropDuplicates(["doc_id", "text_sha256"])
-    groups = duplicate_groups(docs, salts).withColumnRenamed("text_sha256", "_sha")
-    stays = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("text_sha256") == F.col("_sha"))
-    return once.join(groups, stays, "left_semi").select("_row.*")
+    key = ["_id", "text_sha256"]
+    once = rows.select(_id_text("doc_id"), "text_sha256", "_row").dropDuplicates(key)
+    stays = duplicate_groups(docs, salts).select(_id_text("keep_id"), "text_sha256")
+    return once.join(stays, key, "left_semi").select("_row.*")
+
+
+def _id_text(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit("")).alias("_id")
