@@ -109,12 +109,16 @@ def _searched(texts: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of sets that pass every filter, the one that comes first as ``early``."""
-    entry = sets.select("key", "first", "size", "low", "high", F.explode(F.arrays_zip("words", "places")).alias("w")).select(
+def _entries(sets: DataFrame) -> DataFrame:
+    """A row for each set and word of its prefix."""
+    return sets.select("key", "first", "size", "low", "high", F.explode(F.arrays_zip("words", "places")).alias("w")).select(
         F.col("w.words").alias("word"), F.col("w.places").alias("place"), "key", "first", "size", "low", "high"
     )
-    a, b = entry.alias("a"), entry.alias("b")
+
+
+def _candidates(early: DataFrame, late: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of entries that pass every filter, as keys: the set that comes first is ``early``."""
+    a, b = early.alias("a"), late.alias("b")
     both = F.col("a.size") + F.col("b.size")
     needed = both * (similarity / (1 + similarity)) - 1e-6
     possible = F.least("a.place", "b.place") + F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
@@ -129,6 +133,16 @@ def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
     return a.join(b, close).select(F.col("a.key").alias("early"), F.col("b.key").alias("late")).distinct()
 
 
+def _matched(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Keys of the later sets of ``pairs`` whose words really match: ``key``."""
+    pairs = staged(pairs, "line-pairs")
+    words = staged(_words_of(texts, pairs), "line-words")
+    shared = F.size(F.array_intersect("early_words", "late_words"))
+    matching = shared >= similarity * (F.size("early_words") + F.size("late_words") - shared) - 1e-9
+    joined = pairs.join(words.toDF("early", "early_words"), "early").join(words.toDF("late", "late_words"), "late")
+    return staged(joined.filter(matching).select(F.col("late").alias("key")).distinct(), "lines-matched")
+
+
 def _words_of(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The words of every set in ``pairs``: ``key, words``.  A few other sets may slip in."""
     marked = (
@@ -172,14 +186,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     place = F.struct(F.isnull("doc_id").alias("none"), "doc_id", "text_hash", "line")
     kept = [F.any_value(c).alias(c) for c in ("size", "low", "high", "words", "places")]
     sets = staged(lines.groupBy("key").agg(F.min(place).alias("first"), *kept), "line-sets")
-    pairs = staged(_candidates(sets, similarity), "line-pairs")
-    words = staged(_words_of(texts, pairs), "line-words")
-    shared = F.size(F.array_intersect("early_words", "late_words"))
-    matching = shared >= similarity * (F.size("early_words") + F.size("late_words") - shared) - 1e-9
-    removed = (
-        pairs.join(words.toDF("early", "early_words"), "early").join(words.toDF("late", "late_words"), "late")
-        .filter(matching).select(F.col("late").alias("key")).distinct().withColumn("matched", F.lit(True))
-    )
+    entries = _entries(sets)
+    # Most variants of a popular line match its first one, so each is tried against the first set of its
+    # words alone.  Only sets left unmatched meet all earlier ones; else variants would meet in all pairs.
+    leader = entries.groupBy("word").agg(F.min(F.struct("first", "key", "size", "low", "high", "place")).alias("e")).select("word", "e.*")
+    settled = _matched(texts, _candidates(leader, entries, similarity), similarity)
+    others = _entries(sets.join(settled, "key", "left_anti"))
+    removed = settled.union(_matched(texts, _candidates(entries, others, similarity), similarity)).withColumn("matched", F.lit(True))
     first = sets.select("key", "first").join(removed, "key", "left")
     return (
         lines.select("doc_id", "text_hash", "line", "key").join(first, "key")
