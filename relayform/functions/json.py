@@ -13,6 +13,8 @@ writer is namespace-aware and rejects an unbound prefix.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -47,9 +49,17 @@ def _col(c) -> Column:
 
 
 def parse_object(col: Column | str) -> Column:
-    """Variant of a well-formed JSON object without duplicate keys, else null."""
+    """Variant of a well-formed JSON object without duplicate keys, else null.
+
+    Spark's parser stops after the first value.  So the text is parsed as the first of
+    two items, the second being a mark no message can know: text after the object
+    breaks that list.  Spark refuses strings of more than 20 MB, which gives null too.
+    """
     c = _col(col)
-    return F.when(c.rlike(_OBJECT_START), F.try_parse_json(c))
+    mark = uuid.uuid4().hex
+    pair = F.try_parse_json(F.when(c.rlike(_OBJECT_START), F.concat(F.lit("["), c, F.lit(f',"{mark}"]'))))
+    whole = lambda p: F.when(F.try_variant_get(p, "$[1]", "string") == mark, F.try_variant_get(p, "$[0]", "variant"))
+    return F.transform(F.array(pair), whole)[0]
 
 
 def _path(name: str) -> str:

@@ -46,11 +46,15 @@ SHAPE_FACT = T.StructType(
 
 
 
+# Parsing is marked nondeterministic so that the optimizer never copies it: a filter on a
+# result would otherwise be pushed below it, with a second parse.
+
+
 @F.arrow_udf(CONVERTED)
-def _xml_to_json_udf(values: pa.Array) -> pa.Array:
+def _xml_to_json_udf(values: pa.Array, trace_ids: pa.Array) -> pa.Array:
     jsons, errors = [], []
-    for text in values.to_pylist():
-        j, e = xmlparse.convert(text)
+    for text, trace_id in zip(values.to_pylist(), trace_ids.to_pylist(), strict=True):
+        j, e = xmlparse.convert(text, trace_id)
         jsons.append(j)
         errors.append(e)
     return pa.StructArray.from_arrays(
@@ -129,14 +133,15 @@ def _xml_shape_udf(values: pa.Array) -> pa.Array:
     return _lists(offsets, valid, fact)
 
 
-def xml_to_json(col: Column | str) -> Column:
+def xml_to_json(col: Column | str, trace_id: Column | None = None) -> Column:
     """struct<value, reason> for an XML string column.
 
     ``value`` is the document as JSON (root name as top key, every leaf a
     string); ``reason`` says why a malformed document was rejected.  A null
-    input gives both fields null.
+    input gives both fields null.  A ``trace_id`` becomes top-level ``traceId``.
     """
-    return _xml_to_json_udf(F.col(col) if isinstance(col, str) else col)
+    trace_id = F.lit(None).cast("string") if trace_id is None else trace_id
+    return _xml_to_json_udf.asNondeterministic()(F.col(col) if isinstance(col, str) else col, trace_id)
 
 
 def xml_elements(col: Column | str) -> Column:
@@ -149,9 +154,9 @@ def xml_elements(col: Column | str) -> Column:
     Spark's higher-order functions, keeping attributes and child elements
     apart, which the JSON form cannot.
     """
-    return _xml_elements_udf(F.col(col) if isinstance(col, str) else col)
+    return _xml_elements_udf.asNondeterministic()(F.col(col) if isinstance(col, str) else col)
 
 
 def xml_shape(col: Column | str) -> Column:
     """array<struct<path, is_array, is_object>>: the distinct key paths of a document's JSON form."""
-    return _xml_shape_udf(F.col(col) if isinstance(col, str) else col)
+    return _xml_shape_udf.asNondeterministic()(F.col(col) if isinstance(col, str) else col)

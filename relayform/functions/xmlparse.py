@@ -172,20 +172,48 @@ def xml_to_obj(text: str) -> dict:
 
 
 def dumps(obj) -> str:
-    """Compact JSON text, non-ASCII kept as is."""
-    return json.dumps(obj, ensure_ascii=False, separators=(",", ":"))
+    """Compact JSON text, non-ASCII kept as is, for objects nested to any depth."""
+    try:
+        return json.dumps(obj, ensure_ascii=False, separators=(",", ":"))
+    except RecursionError:
+        return "".join(_deep_json(obj))
+
+
+def _deep_json(obj):
+    """The same text in pieces, printed with a stack of what is still open."""
+    quote = json.encoder.encode_basestring
+    todo = [(obj, "")]  # a value (or None) and the text after it
+    while todo:
+        value, after = todo.pop()
+        if isinstance(value, dict):
+            yield "{"
+            todo.append((None, "}" + after))
+            items = list(value.items())
+            for i in range(len(items) - 1, -1, -1):
+                todo.append((items[i][1], "," if i < len(items) - 1 else ""))
+                todo.append((None, quote(items[i][0]) + ":"))
+        elif isinstance(value, list):
+            yield "["
+            todo.append((None, "]" + after))
+            todo += [(value[i], "," if i < len(value) - 1 else "") for i in range(len(value) - 1, -1, -1)]
+        else:
+            yield (quote(value) if value is not None else "") + after
 
 
-def convert(text):
-    """(json, error) for one value; (None, None) for a null value."""
+def convert(text, trace_id=None):
+    """(json, error) for one value; (None, None) for a null value.
+
+    A ``trace_id`` is set as top-level ``traceId``, replacing a root of that name.
+    """
     if text is None:
         return None, None
     try:
-        return dumps(xml_to_obj(text)), None
+        obj = xml_to_obj(text)
     except BadXml as exc:
         return None, str(exc)
-    except RecursionError:
-        return None, "document nested too deeply"
+    if trace_id is not None:
+        obj["traceId"] = trace_id
+    return dumps(obj), None
 
 
 def elements(text):
@@ -266,11 +294,12 @@ def shape_facts(text):
         return None
     try:
         obj = xml_to_obj(text)
-    except (BadXml, RecursionError):
+    except BadXml:
         return None
     facts: dict = {}
-
-    def walk(value, path):
+    todo = [(obj, None)]
+    while todo:
+        value, path = todo.pop()
         if isinstance(value, dict):
             for key, child in value.items():
                 p = key if path is None else path + "/" + key
@@ -283,10 +312,7 @@ def shape_facts(text):
                 elif isinstance(child, dict):
                     ob = True
                 facts[p] = (arr, ob)
-                walk(child, p)
+                todo.append((child, p))
         elif isinstance(value, list):
-            for item in value:
-                walk(item, path)
-
-    walk(obj, None)
+            todo += [(item, path) for item in value]
     return [(p, a, o) for p, (a, o) in facts.items()]

@@ -154,16 +154,14 @@ def envelope_to_json() -> Conversion:
                 .when(trace.isNull() | (tt == "VOID"), F.lit("trace_id_missing"))
                 .when(tt != "STRING", F.lit("trace_id_not_string"))),
             ("_inner", lambda: X.xml_to_json(F.when(value.isNotNull() & F.col("_early").isNull(),
-                                                    F.try_variant_get(xml, "$", "string")))),
+                                                    F.try_variant_get(xml, "$", "string")),
+                                             J.string_member(F.col("_obj"), TRACE_FIELD))),
         )
         staged = _staged(
             staged,
             ("_reason", lambda: F.coalesce(F.col("_early"),
                                            F.when(F.col("_inner.reason").isNotNull(), F.lit("xml_malformed")))),
-            ("_value", lambda: F.when(
-                value.isNotNull() & F.col("_reason").isNull(),
-                J.with_top_field(F.try_parse_json(F.col("_inner.value")), "traceId",
-                                 F.try_variant_get(trace, "$", "string")))),
+            ("_value", lambda: F.when(value.isNotNull() & F.col("_reason").isNull(), F.col("_inner.value"))),
         )
         return staged.drop("_obj", "_xml", "_trace", "_early", "_inner")
 
