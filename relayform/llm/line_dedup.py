@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from relayform.llm.text import lower_ascii, staged
@@ -43,18 +43,31 @@ class _WordHashes(dict):
         return found
 
 
-def _lines(texts: pa.Array, hashes: _WordHashes) -> Iterator[tuple[int, int, np.ndarray, list[bytes]]]:
-    """Row, number, hashes and words of every line that holds a word; each word once."""
-    for row, text in enumerate(texts):
-        for number, line in enumerate((text.as_py() or "").encode().split(b"\n")):
-            if words := list(set(line.split())):
-                yield row, number, np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), words
+def _slices(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """``batches`` in small parts, since words as Python objects take many times their text's size."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
 
 
-def _key(hashes: np.ndarray) -> int:
-    """One hash for a set of words, whatever their order."""
+def _line_sets(texts: pa.Array, hashes: _WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lines that hold a word: row and number of each, how many different words it has, and their hashes in a row."""
+    rows, numbers, sizes, words = [], [], [], []
+    for row, text in enumerate(texts.to_pylist()):
+        for number, line in enumerate((text or "").encode().split(b"\n")):
+            if found := set(line.split()):
+                rows.append(row)
+                numbers.append(number)
+                sizes.append(len(found))
+                words.extend(found)
+    hashed = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    return np.array(rows, np.int64), np.array(numbers, np.int32), np.array(sizes, np.int64), hashed
+
+
+def _keys(hashes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """One hash for each set of words, whatever their order; the sets begin at ``starts``."""
     mixed = (hashes ^ hashes >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
-    return int((mixed ^ mixed >> np.uint64(29)).sum(dtype=np.uint64).view(np.int64))
+    return np.add.reduceat(mixed ^ mixed >> np.uint64(29), starts).view(np.int64)
 
 
 def _rarity(texts: DataFrame) -> np.ndarray:
@@ -62,10 +75,10 @@ def _rarity(texts: DataFrame) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, total = _WordHashes(), np.zeros(COUNTERS, np.int32)
-        for batch in batches:
-            found = [h for _, _, h, _ in _lines(batch["text"], hashes)]
-            if found:
-                np.add.at(total, (np.concatenate(found) % np.uint64(COUNTERS)).astype(np.int64), 1)
+        for batch in _slices(batches):
+            words = [w for text in batch["text"].to_pylist() for w in (text or "").encode().split()]
+            found = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+            np.add.at(total, (found % np.uint64(COUNTERS)).astype(np.int64), 1)
         used = np.nonzero(total)[0]
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int32()), pa.array(total[used])], ["counter", "n"])
 
@@ -77,42 +90,52 @@ def _rarity(texts: DataFrame) -> np.ndarray:
 
 
 def _searched(texts: DataFrame, similarity: float) -> DataFrame:
-    """Every line's place and set, and what of it enters the search."""
+    """Place and set of every line that may match another, and what of it enters the search.
+
+    ``words`` are the words of its prefix that occur elsewhere too, and ``skipped`` counts the
+    rarer ones before them.  A line whose whole prefix occurs nowhere else is left out.
+    """
     rarity = texts.sparkSession.sparkContext.broadcast(_rarity(texts))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, steps = _WordHashes(), rarity.value
-        for batch in batches:
-            places, keys, sizes, low, high, prefixes, starts = [], [], [], [], [], [], []
-            for row, number, words, _ in _lines(batch["text"], hashes):
-                step = steps[(words % np.uint64(COUNTERS)).astype(np.int64)]
-                order = np.lexsort((words, step))
-                first = order[: len(words) - int(np.ceil(similarity * len(words) - 1e-9)) + 1]
-                shared = step[first] > 0  # a word seen once matches nothing
-                bits = np.bincount((words >> np.uint64(40)).astype(np.int64) & 127, minlength=128) & 1
-                a, b = np.packbits(bits.astype(np.uint8)).view(np.int64)
-                places.append((row, number))
-                keys.append(_key(words))
-                sizes.append(len(words))
-                low.append(a)
-                high.append(b)
-                prefixes.append((words[first] >> np.uint64(32)).astype(np.uint32).view(np.int32)[shared].tolist())
-                starts.append(np.nonzero(shared)[0].tolist())
-            at = pa.array([r for r, _ in places], pa.int64())
-            columns = [pa.array([n for _, n in places], pa.int32()), pa.array(keys, pa.int64()), pa.array(sizes, pa.int32()), pa.array(low, pa.int64()), pa.array(high, pa.int64())]
-            lists = [pa.array(x, pa.list_(pa.int32())) for x in (prefixes, starts)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].take(at), batch["text_hash"].take(at), *columns, *lists], names)
-
-    names = ["doc_id", "text_hash", "line", "key", "size", "low", "high", "words", "places"]
+        for batch in _slices(batches):
+            rows, numbers, sizes, words = _line_sets(batch["text"], hashes)
+            if not len(rows):
+                continue
+            starts = np.cumsum(sizes) - sizes
+            keys = _keys(words, starts)
+            bit = np.uint64(1) << (words >> np.uint64(40) & np.uint64(63))
+            upper = (words >> np.uint64(46) & np.uint64(1)).astype(bool)
+            low, high = (np.bitwise_xor.reduceat(np.where(part, bit, np.uint64(0)), starts).view(np.int64) for part in (~upper, upper))
+            line = np.repeat(np.arange(len(rows)), sizes)
+            step = steps[(words % np.uint64(COUNTERS)).astype(np.int64)]
+            order = np.lexsort((words, step, line))
+            place = np.arange(len(words)) - starts[line]
+            prefix = sizes - np.ceil(similarity * sizes - 1e-9).astype(np.int64) + 1
+            inside = place < prefix[line]
+            shared = inside & (step[order] > 0)  # a word seen once matches nothing
+            entering = np.bincount(line[shared], minlength=len(rows))
+            stay = np.nonzero(entering)[0]
+            offsets = np.concatenate([[0], np.cumsum(entering[stay])]).astype(np.int32)
+            entries = (words[order][shared] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            at = pa.array(rows[stay])
+            numeric = [numbers, keys, sizes.astype(np.int32), low, high, (prefix - entering).astype(np.int32)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"].take(at), batch["text_hash"].take(at), *(pa.array(x[stay]) for x in numeric), pa.ListArray.from_arrays(pa.array(offsets), pa.array(entries))],
+                ["doc_id", "text_hash", "line", "key", "size", "low", "high", "skipped", "words"],
+            )
+
     return texts.mapInArrow(
-        sign, "doc_id long, text_hash long, line int, key long, size int, low long, high long, words array<int>, places array<int>"
+        sign, "doc_id long, text_hash long, line int, key long, size int, low long, high long, skipped int, words array<int>"
     )
 
 
 def _entries(sets: DataFrame) -> DataFrame:
     """A row for each set and word of its prefix."""
-    return sets.select("key", "first", "size", "low", "high", F.explode(F.arrays_zip("words", "places")).alias("w")).select(
-        F.col("w.words").alias("word"), F.col("w.places").alias("place"), "key", "first", "size", "low", "high"
+    kept = ["key", "first", "size", "low", "high"]
+    return sets.select(*kept, "skipped", F.posexplode("words").alias("at", "word")).select(
+        "word", (F.col("skipped") + F.col("at")).alias("place"), *kept
     )
 
 
@@ -130,7 +153,14 @@ def _candidates(early: DataFrame, late: DataFrame, similarity: float) -> DataFra
         & (possible >= needed)
         & (apart <= both - 2 * needed)
     )
-    return a.join(b, close).select(F.col("a.key").alias("early"), F.col("b.key").alias("late")).distinct()
+    return a.join(b, close).select(
+        F.col("a.key").alias("early"), F.col("b.key").alias("late"), _mark("a.first").alias("early_mark"), _mark("b.first").alias("late_mark")
+    ).distinct()
+
+
+def _mark(first: str) -> Column:
+    """Number of the bit that stands for a line's place."""
+    return F.col(f"{first}.text_hash").bitwiseXOR(F.col(f"{first}.line").cast("long")).bitwiseAND(F.lit(MARKS - 1))
 
 
 def _matched(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
@@ -139,15 +169,17 @@ def _matched(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame
     words = staged(_words_of(texts, pairs), "line-words")
     shared = F.size(F.array_intersect("early_words", "late_words"))
     matching = shared >= similarity * (F.size("early_words") + F.size("late_words") - shared) - 1e-9
-    joined = pairs.join(words.toDF("early", "early_words"), "early").join(words.toDF("late", "late_words"), "late")
+    joined = pairs.select("early", "late").join(words.toDF("early", "early_words"), "early").join(words.toDF("late", "late_words"), "late")
     return staged(joined.filter(matching).select(F.col("late").alias("key")).distinct(), "lines-matched")
 
 
 def _words_of(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The words of every set in ``pairs``: ``key, words``.  A few other sets may slip in."""
+    """The words of every set in ``pairs``: ``key, words``.  A few other sets may slip in.
+
+    Each set is read where it comes first, so only those lines are split into words.
+    """
     marked = (
-        pairs.select(F.explode(F.array("early", "late")).alias("key"))
-        .select(F.shiftrightunsigned("key", 37).alias("mark"))
+        pairs.select(F.explode(F.array("early_mark", "late_mark")).alias("mark"))
         .groupBy(F.expr("cast(mark div 8 as int)").alias("byte"))
         .agg(F.expr("cast(bit_or(shiftleft(1, cast(mark % 8 as int))) as short)").alias("bits"))
         .toArrow()
@@ -157,21 +189,22 @@ def _words_of(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     wanted = texts.sparkSession.sparkContext.broadcast(marks)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, marks, seen = _WordHashes(), wanted.value, set()
-        for batch in batches:
-            keys, sets = [], []
-            for _, _, found, words in _lines(batch["text"], hashes):
-                key = _key(found)
-                at = (key & 2**64 - 1) >> 37
-                if marks[at >> 3] >> (at & 7) & 1 and key not in seen:
-                    seen.add(key)
-                    keys.append(key)
-                    sets.append([w.decode() for w in words])
-            if len(seen) > CACHE_ENTRIES:
-                seen.clear()
-            yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(sets, pa.list_(pa.string()))], ["key", "words"])
-
-    return texts.select("text").mapInArrow(read, "key long, words array<string>").dropDuplicates(["key"])
+        hashes, marks = _WordHashes(), wanted.value
+        for batch in _slices(batches):
+            sets = []
+            for text, text_hash in zip(batch["text"].to_pylist(), batch["text_hash"].to_pylist()):
+                lines = text.encode().split(b"\n")
+                mark = (np.arange(len(lines)) ^ text_hash) & MARKS - 1
+                for number in np.nonzero(marks[mark >> 3] >> (mark & 7) & 1)[0]:
+                    if words := set(lines[number].split()):
+                        sets.append(list(words))
+            if sets:
+                sizes = np.array([len(s) for s in sets])
+                words = [w for s in sets for w in s]
+                keys = _keys(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), np.cumsum(sizes) - sizes)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array([[w.decode() for w in s] for s in sets], pa.list_(pa.string()))], ["key", "words"])
+
+    return texts.select("text", "text_hash").mapInArrow(read, "key long, words array<string>").dropDuplicates(["key"])
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -184,7 +217,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), text)
     lines = staged(_searched(texts, similarity), "lines")
     place = F.struct(F.isnull("doc_id").alias("none"), "doc_id", "text_hash", "line")
-    kept = [F.any_value(c).alias(c) for c in ("size", "low", "high", "words", "places")]
+    kept = [F.any_value(c).alias(c) for c in ("size", "low", "high", "skipped", "words")]
     sets = staged(lines.groupBy("key").agg(F.min(place).alias("first"), *kept), "line-sets")
     entries = _entries(sets)
     # Most variants of a popular line match its first one, so each is tried against the first set of its
