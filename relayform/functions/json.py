@@ -7,8 +7,8 @@ top-level members strictly by JSON type, and ``to_xml`` writes XML.  Checks
 that ``to_xml`` would otherwise abort a whole job on (keys that are not XML
 names, control characters, arrays directly inside arrays) run first as
 regular expressions over the variant's normalised compact JSON text.
-Keys must be names without a namespace prefix (no ":"), since Spark's XML
-writer is namespace-aware and rejects an unbound prefix.
+Spark's XML writer rejects a key with an unbound namespace prefix, so the ":"
+of such keys is replaced while the XML is written.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ import uuid
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from relayform.functions.names import NCNAME_JAVA, is_xml_name
+from relayform.functions.names import XML_NAME_JAVA, is_blank, is_xml_name
 
 # A JSON value that is an object starts with "{" after JSON white space.
 _OBJECT_START = r"^[ \t\r\n]*\{"
@@ -33,6 +33,10 @@ _BAD_CHAR_ESCAPE = (
     r"|[\x{FFFE}\x{FFFF}]"
 )
 
+# A ":" inside a key of compact JSON whose keys are all XML names, after what precedes it in the key.
+# Only a string's first quote follows "{" or ","; a further colon continues where the last match ended.
+_KEY_COLON = r'((?:[{,]"|\G)[^":\\]*+):(?=[^"\\]*+":)'
+
 # Message of a JSON text rejected by the parser.
 MALFORMED = "malformed JSON, not an object, or duplicate keys"
 
@@ -100,7 +104,7 @@ def with_top_field(obj: Column, name: str, value: Column) -> Column:
 
 
 def _keys_are_names(norm: Column) -> Column:
-    """True when every object key of a compact JSON text is an XML name (no prefix).
+    """True when every object key of a compact JSON text is an XML name.
 
     One left-to-right scan matches every string token with the colon that
     follows it, if any, so matches never start inside a string; a token
@@ -109,7 +113,7 @@ def _keys_are_names(norm: Column) -> Column:
     tokens = F.regexp_extract_all(norm, F.lit(_STRING_TOKEN + ":?"), 0)
     return F.forall(
         tokens,
-        lambda t: ~t.endswith('":') | F.regexp_extract(t, r'(?s)\A"(.*)":\z', 1).rlike(NCNAME_JAVA),
+        lambda t: ~t.endswith('":') | F.regexp_extract(t, r'(?s)\A"(.*)":\z', 1).rlike(XML_NAME_JAVA),
     )
 
 
@@ -130,15 +134,21 @@ def check_outer_node(outer_node):
     empty or blank name) and the name itself otherwise; raises ValueError
     for a name that is not a valid XML name, before any record is read.
     """
-    if outer_node is None or outer_node.strip() == "":
+    if is_blank(outer_node):
         return None
     if not is_xml_name(outer_node):
         raise ValueError(f"outer node {outer_node!r} is not a valid XML element name")
     return outer_node
 
 
-def write_xml(obj: Column, outer: str | None = None) -> Column:
-    """XML text of a variant object already checked by :func:`xml_unsafe_reason`."""
+def write_xml(obj: Column, norm: Column, outer: str | None = None) -> Column:
+    """XML text of a variant object already checked by :func:`xml_unsafe_reason`.
+
+    ``norm`` is its compact JSON text.
+    """
+    colon = "x" + uuid.uuid4().hex  # stands for ":" in keys; no message can hold it
+    unprefixed = F.try_parse_json(F.regexp_replace(norm, _KEY_COLON, "$1" + colon))
+    obj = F.when(norm.rlike(_KEY_COLON), unprefixed).otherwise(obj)
     written = F.to_xml(
         F.struct(obj.alias(_FIELD)),
         {
@@ -150,6 +160,7 @@ def write_xml(obj: Column, outer: str | None = None) -> Column:
         },
     )
     inner = F.regexp_replace(written, r"\A<r><w/></r>\s*\z|\A<r><w>|</w></r>\s*\z", "")
+    inner = F.replace(inner, F.lit(colon), F.lit(":"))
     if outer is not None:
         inner = F.concat(F.lit(f"<{outer}>"), inner, F.lit(f"</{outer}>"))
     return inner
@@ -167,5 +178,5 @@ def json_to_xml(col: Column | str, outer_node: str | None = None) -> Column:
     obj = parse_object(c)
     norm = F.to_json(obj)
     reason = F.when(c.isNull(), F.lit(None)).when(obj.isNull(), F.lit(MALFORMED)).otherwise(xml_unsafe_reason(norm))
-    value = F.when(c.isNotNull() & reason.isNull(), write_xml(obj, outer))
+    value = F.when(c.isNotNull() & reason.isNull(), write_xml(obj, norm, outer))
     return F.struct(value.alias("value"), reason.alias("reason"))

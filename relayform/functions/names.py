@@ -42,13 +42,6 @@ XML_NAME_JAVA = (
     f"[{_java_class(NAME_START_RANGES + NAME_EXTRA_RANGES)}]*\\z"
 )
 
-# The same without ":" (a namespace-free name), for element names Spark's XML writer accepts.
-_NC_START = [r for r in NAME_START_RANGES if r != (0x3A, 0x3A)]
-NCNAME_JAVA = (
-    f"\\A[{_java_class(_NC_START)}]"
-    f"[{_java_class(_NC_START + NAME_EXTRA_RANGES)}]*\\z"
-)
-
 # RE2 (DuckDB) pattern for a whole XML name, used with a full-match function.
 XML_NAME_RE2 = (
     f"[{_java_class(NAME_START_RANGES)}]"
@@ -61,6 +54,15 @@ _XML_NAME_PY = re.compile(
 )
 
 
+# White space around an element name in settings: every character up to U+0020.
+_BLANK = "".join(chr(i) for i in range(0x21))
+
+
+def is_blank(text) -> bool:
+    """True when ``text`` names no element: null, empty or only white space."""
+    return text is None or text.strip(_BLANK) == ""
+
+
 def is_xml_name(name) -> bool:
     """True when ``name``, untrimmed, is a valid XML element name."""
     return isinstance(name, str) and _XML_NAME_PY.fullmatch(name) is not None

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from relayform.functions import headers as H
 from relayform.functions import json as J
 from relayform.functions import xml as X
+from relayform.functions.numbers import trim_space
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ def _json_to_xml_stages(df: DataFrame, outer: str | None) -> DataFrame:
         ("_reason", lambda: F.when(value.isNull(), F.lit(None))
             .when(F.col("_obj").isNull(), F.lit(J.MALFORMED))
             .otherwise(J.xml_unsafe_reason(F.col("_norm")))),
-        ("_value", lambda: F.when(value.isNotNull() & F.col("_reason").isNull(), J.write_xml(F.col("_obj"), outer))),
+        ("_value", lambda: F.when(value.isNotNull() & F.col("_reason").isNull(), J.write_xml(F.col("_obj"), F.col("_norm"), outer))),
     ).drop("_obj", "_norm")
 
 
@@ -168,46 +169,38 @@ def envelope_to_json() -> Conversion:
     return Conversion("envelope_to_json", stages)
 
 
-def declared_order_schema() -> str:
-    """The declared record schema of an order message's root."""
-    return "orderId STRING, randomValue STRING"
+#: Declared fields of an order message's root.
+ORDER_FIELDS = ("orderId", "randomValue")
 
 
-def xml_to_json_declared(schema: str, root: str) -> Conversion:
-    """XML to JSON through a declared record schema, Spark's fast typed path.
+def xml_to_json_declared(fields: tuple[str, ...], root: str) -> Conversion:
+    """XML to JSON through a declared record: ``{root: {...}}``, whatever the root is called.
 
-    Only the declared fields are read (the last of a repeated one), trimmed
-    and decoded; undeclared children and attributes are dropped and absent
-    fields omitted.  The root's own name is not checked; the result is
-    ``{root: {...}}``.
+    Only direct children of the (first) root with exactly a declared name are read.  Each
+    gives its trimmed text, the last one that has any if repeated; fields without text are
+    omitted, other children and attributes dropped.
     """
-    fields = [f.strip().split(" ")[0] for f in schema.split(",")]
+
+    def text_of(name: str) -> Column:
+        elements = F.col("_parsed.elements")
+        top = F.try_element_at(F.filter(elements, lambda e: e["parent"] == 0), F.lit(1))
+        kids = F.filter(top["kids"], lambda k: k["name"] == name)
+        texts = F.transform(kids, lambda k: trim_space(F.try_element_at(elements, k["id"])["text"]))
+        return F.try_element_at(F.filter(texts, lambda t: t != ""), F.lit(-1))
 
     def stages(df: DataFrame) -> DataFrame:
         value = F.col("value")
-        parsed = F.col("_parsed")
         return _staged(
             df,
-            ("_parsed", lambda: F.from_xml(
-                strip_prolog(value),
-                f"{schema}, _corrupt_record STRING",
-                {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record", "attributePrefix": "_attr_"},
-            )),
-            ("_reason", lambda: F.when(value.isNull(), F.lit(None))
-                .when(parsed.isNull() | parsed["_corrupt_record"].isNotNull(), F.lit("malformed XML"))),
+            ("_parsed", lambda: X.xml_elements(value)),
+            ("_reason", lambda: F.col("_parsed.error")),
             ("_value", lambda: F.when(value.isNotNull() & F.col("_reason").isNull(),
-                                      F.to_json(F.struct(F.struct(*[parsed[f].alias(f) for f in fields]).alias(root))))),
+                                      F.to_json(F.struct(F.struct(*[text_of(f).alias(f) for f in fields]).alias(root))))),
         ).drop("_parsed")
 
     return Conversion("xml_to_json_declared_schema", stages)
 
 
-def strip_prolog(value: Column) -> Column:
-    """Drop a byte-order mark, the XML declaration and a simple DOCTYPE."""
-    no_decl = F.regexp_replace(value, r"\A\x{FEFF}?[ \t\r\n]*(?:<\?xml[ \t\r\n][^>]*\?>)?", "")
-    return F.regexp_replace(no_decl, r"\A([ \t\r\n]*)<!DOCTYPE[ \t\r\n]+[^\[>]*>", "$1")
-
-
 def convert(df: DataFrame, conversion: Conversion, keep_original: bool = False) -> DataFrame:
     """Replace ``value`` by its conversion; add ``bad`` and ``reason`` (and ``original``).
 

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from relayform.functions.names import XML_NAME_JAVA, is_xml_name
+from relayform.functions.names import XML_NAME_JAVA, is_blank, is_xml_name
 from relayform.operators import convert as C
 
 DEFAULT_MODE = "xmlToJson"
@@ -24,13 +24,6 @@ JSON_TO_XML = "json_to_xml"
 JSON_TO_XML_WRAPPED = "json_to_xml_wrapped"
 ENVELOPE_TO_JSON = "envelope_to_json"
 
-# White space for the outer node: every character up to U+0020.
-_BLANK = "".join(chr(i) for i in range(0x21))
-
-
-def is_blank(text) -> bool:
-    return text is None or text.strip(_BLANK) == ""
-
 
 @dataclass(frozen=True)
 class Resolved:

@@ -64,8 +64,9 @@ def route(df: DataFrame, conversion: Conversion, policy: str = "fail", observe=N
         conv = conv.observe(observe, *stage_metrics())
     bad = F.col("bad")
     if policy == "fail":
-        value = F.when(bad, F.raise_error(_fail_message(conv, conversion.stage))).otherwise(F.col("value"))
-        routed = conv.withColumn("value", value.cast("string")).withColumn("route", F.lit(OUTPUT))
+        # Tied to the row, not to its value: a later select of other columns fails as well.
+        error = F.when(bad, F.raise_error(_fail_message(conv, conversion.stage)))
+        routed = conv.filter(error.cast("string").isNull()).withColumn("route", F.lit(OUTPUT))
     elif policy == "skip":
         routed = conv.filter(~bad).withColumn("route", F.lit(OUTPUT))
     else:

@@ -10,7 +10,7 @@ from relayform.functions import headers as H
 from relayform.functions import json as J
 from relayform.operators import convert as C
 from relayform.operators import topics as T
-from relayform.sources.topics import read_messages, spread_partitions, table_path
+from relayform.sources.topics import read_messages, table_path
 
 # The three conversion stages and the topic table each reads.
 STAGES = [
@@ -64,7 +64,7 @@ def latest_value_per_key(spark: SparkSession, tables: str) -> DataFrame:
 
 def replay_from_timestamp(spark: SparkSession, tables: str, start: str = "2026-11-05 00:00:00") -> DataFrame:
     """Re-run the XML conversion from ``start`` (UTC), per partition from its first record at or after it."""
-    replayed = spread_partitions(T.replay_from(_read(spark, tables, "xml_messages"), start))
+    replayed = T.replay_from(_read(spark, tables, "xml_messages", spread=True), start)
     return C.convert(replayed, C.xml_to_json()).select(
         "key", "topic", "partition", "offset", "timestamp", "value", "bad"
     )

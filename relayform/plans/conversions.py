@@ -97,9 +97,9 @@ def envelope_to_json(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def xml_to_json_declared_schema(spark: SparkSession, tables: str) -> DataFrame:
-    """XML orders to JSON through the declared order schema (orderId, randomValue)."""
+    """XML orders to JSON through the declared order fields (orderId, randomValue)."""
     return _converted(
-        spark, tables, "xml_messages", C.xml_to_json_declared(C.declared_order_schema(), "order")
+        spark, tables, "xml_messages", C.xml_to_json_declared(C.ORDER_FIELDS, "order")
     )
 
 

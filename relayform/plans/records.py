@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from relayform.operators import records as R
 from relayform.operators.policy import OUTPUT, QUARANTINE
 from relayform.session import run_folder
-from relayform.sources.sinks import append_batch, read_batches
+from relayform.sources.sinks import BATCH_COLUMN, append_batch, next_batch_id, read_batches
 from relayform.sources.topics import read_messages, spread_partitions, table_path
 
 RECORD_COLUMNS = ["key", "topic", "partition", "offset", "id", "amount", "bad"]
@@ -57,6 +57,8 @@ SELECT key, topic, "partition", "offset",
 FROM g
 """
 TABLE_COLUMNS = ["key", "topic", "partition", "offset", "timestamp", "id", "amount"]
+#: Route of null values.
+SKIPPED = "skipped"
 XML_PAYMENTS = "pay.xml.in"
 JSON_PAYMENTS = "pay.json.in"
 
@@ -76,24 +78,34 @@ def json_to_records(spark: SparkSession, tables: str) -> DataFrame:
     return R.json_payment_records(_payments(spark, tables, JSON_PAYMENTS)).select(*RECORD_COLUMNS)
 
 
-def xml_orders_to_records(spark: SparkSession, tables: str) -> DataFrame:
-    """XML orders as typed rows with their order lines."""
+def xml_orders_to_records(spark: SparkSession, tables: str, folder: str | None = None) -> DataFrame:
+    """Load XML orders with their order lines into a typed table, quarantining rejects.
+
+    Returns this load's rows, rejected ones and null values included.  :func:`loaded_table`
+    and :func:`loaded_quarantine` read what ``folder`` holds of all loads.
+    """
+    folder = folder or os.path.join(run_folder(spark, "orders-xml"), "orders")
     df = read_messages(spark, table_path(tables, "xml_messages"), spread=True)
-    return R.xml_order_records(df).select("key", "topic", "partition", "offset", "order_id", "lines", "bad")
+    batch_id = load_records(R.xml_order_records(df), folder)
+    loaded = spark.read.parquet(folder).filter(F.col(BATCH_COLUMN) == batch_id)
+    return loaded.withColumn("bad", F.col("route") == QUARANTINE).select(
+        "key", "topic", "partition", "offset", "order_id", "lines", "bad"
+    )
 
 
-def load_records(records: DataFrame, folder: str, batch_id: int) -> tuple[str, str]:
-    """Write accepted records and the quarantine of one batch; return (table, quarantine) folders.
+def load_records(records: DataFrame, folder: str, batch_id: int | None = None) -> int:
+    """Append one batch of records to ``folder``, by default under a new batch id; return the id.
 
-    ``records`` carries typed columns, ``bad``, ``reason`` and the original
-    ``value``.  Null values are skipped: they are neither loaded nor
-    quarantined.
+    ``records`` carries typed columns, ``bad``, ``reason`` and the original ``value``,
+    which only the quarantine keeps.  Null values are neither loaded nor quarantined;
+    they stay on a route of their own, so that every row is accounted for.
     """
-    routed = records.filter(F.col("value").isNotNull()).withColumn(
-        "route", F.when(F.col("bad"), F.lit(QUARANTINE)).otherwise(F.lit(OUTPUT))
-    )
+    if batch_id is None:
+        batch_id = next_batch_id(records.sparkSession, folder)
+    way = F.when(F.col("value").isNull(), SKIPPED).when(F.col("bad"), QUARANTINE).otherwise(OUTPUT)
+    routed = records.withColumn("route", way).withColumn("value", F.when(F.col("bad"), F.col("value")))
     append_batch(routed.drop("bad"), folder, batch_id)
-    return folder, folder
+    return batch_id
 
 
 def loaded_table(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
@@ -108,16 +120,26 @@ def loaded_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def payments_xml_to_table(spark: SparkSession, tables: str, batch_id: int = 0) -> DataFrame:
-    """Load XML payments into a typed payments table, quarantining rejects; returns the table."""
-    folder = os.path.join(run_folder(spark, "payments-xml"), "payments")
+def payments_xml_to_table(
+    spark: SparkSession, tables: str, folder: str | None = None, batch_id: int | None = None
+) -> DataFrame:
+    """Append XML payments to the typed payments table in ``folder``, quarantining rejects; returns the table.
+
+    Each load is a batch of its own; a load that names an earlier ``batch_id`` replaces that batch.
+    """
+    folder = folder or os.path.join(run_folder(spark, "payments-xml"), "payments")
     load_records(R.xml_payment_records(_payments(spark, tables, XML_PAYMENTS)), folder, batch_id)
     return loaded_table(spark, folder, TABLE_COLUMNS)
 
 
-def payments_json_to_table(spark: SparkSession, tables: str, batch_id: int = 0) -> DataFrame:
-    """Load JSON payments into a typed payments table, quarantining rejects; returns the table."""
-    folder = os.path.join(run_folder(spark, "payments-json"), "payments")
+def payments_json_to_table(
+    spark: SparkSession, tables: str, folder: str | None = None, batch_id: int | None = None
+) -> DataFrame:
+    """Append JSON payments to the typed payments table in ``folder``, quarantining rejects; returns the table.
+
+    Each load is a batch of its own; a load that names an earlier ``batch_id`` replaces that batch.
+    """
+    folder = folder or os.path.join(run_folder(spark, "payments-json"), "payments")
     load_records(R.json_payment_records(_payments(spark, tables, JSON_PAYMENTS)), folder, batch_id)
     return loaded_table(spark, folder, TABLE_COLUMNS)
 

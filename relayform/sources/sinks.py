@@ -1,7 +1,7 @@
 """Writing message frames to folders and topics.
 
 Folder sinks are Parquet.  A batch append is keyed by a batch id: each id
-is one partition folder, written with dynamic partition overwrite, so
+is one partition folder (split by route where rows have one), written with dynamic partition overwrite, so
 replaying an already committed batch replaces it with the same rows
 (adds nothing) while a new id appends.  Streaming sinks use Spark's file
 sink, whose metadata log commits each micro-batch exactly once.
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+ROUTE_COLUMN = "route"
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -21,11 +22,19 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
         df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("bigint"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
+        .partitionBy(BATCH_COLUMN, *(c for c in df.columns if c == ROUTE_COLUMN))
         .parquet(path)
     )
 
 
+def next_batch_id(spark: SparkSession, path: str) -> int:
+    """The first batch id above all that folder ``path`` holds; 0 for a new folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = [status.getPath().getName() for status in fs.listStatus(folder)] if fs.exists(folder) else []
+    return max((int(n.split("=")[1]) for n in names if n.startswith(f"{BATCH_COLUMN}=")), default=-1) + 1
+
+
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
     """Every committed batch of folder ``path``, without the batch id."""
     return spark.read.parquet(path).drop(BATCH_COLUMN)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -95,7 +96,7 @@ def spread_partitions(df: DataFrame) -> DataFrame:
     try:
         target = df.sparkSession.sparkContext.defaultParallelism
         partitions = df.rdd.getNumPartitions()
-    except Exception:  # a session without the RDD API (Spark Connect): leave the plan as it is
+    except (PySparkAttributeError, PySparkNotImplementedError):  # a session without the RDD API (Spark Connect): leave the plan as it is
         return df
     if partitions >= target:
         return df

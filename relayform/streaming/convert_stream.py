@@ -137,16 +137,19 @@ class StageCounter(StreamingQueryListener):
     def onQueryTerminated(self, event):
         pass
 
-    def counts(self, query: StreamingQuery, stage: str, wait_seconds: float = 30.0) -> dict:
+    def counts(self, query: StreamingQuery, stage: str, wait_seconds: float = 600.0) -> dict:
         """Counts of one run, once the listener has seen the run's last batch with counts.
 
         Progress events arrive asynchronously but in order, so having seen
-        that batch means every earlier one has been added.
+        that batch means every earlier one has been added.  Raises
+        ``TimeoutError`` rather than return partial counts.
         """
         reported = [p.batchId for p in query.recentProgress if stage in (p.observedMetrics or {})]
         if reported:
             deadline = time.monotonic() + wait_seconds
-            while self.last_batch.get(str(query.runId), -1) < max(reported) and time.monotonic() < deadline:
+            while self.last_batch.get(str(query.runId), -1) < max(reported):
+                if time.monotonic() > deadline:
+                    raise TimeoutError(f"no progress report of the last batch of {stage} after {wait_seconds:.0f} s")
                 time.sleep(0.05)
         return dict(self.totals.get((str(query.runId), stage), {}))
 
@@ -161,23 +164,11 @@ def run_available(spark: SparkSession, job: StreamJob) -> dict:
         if query.exception() is not None:
             raise query.exception()
         spark.streams.resetTerminated()
-        return counter.counts(query, job.conversion.stage) or observed_totals(query, job.conversion.stage)
+        return counter.counts(query, job.conversion.stage)
     finally:
         spark.streams.removeListener(counter)
 
 
-def observed_totals(query: StreamingQuery, stage: str) -> dict:
-    """Stage counts summed over the progress reports a query still holds (its recent ones)."""
-    totals: dict = {}
-    for progress in query.recentProgress:
-        row = (progress.observedMetrics or {}).get(stage)
-        if row is None:
-            continue
-        for k, v in row.asDict().items():
-            totals[k] = totals.get(k, 0) + (v or 0)
-    return totals
-
-
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
     """Everything the job committed to its sink folder (both routes)."""
     return spark.read.parquet(sink)

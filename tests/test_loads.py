@@ -146,3 +146,47 @@ def test_decode_matches_python_utf8_replacement(spark, data_root, scale):
     got = sorted(((r.topic, r.partition, r.offset, collapse(r.key), collapse(r.value))
                   for r in P.decode_raw_messages(spark, os.path.join(data_root, scale)).collect()), key=repr)
     assert got == expected
+
+
+@pytest.mark.parametrize("load", [RP.payments_xml_to_table, RP.payments_json_to_table])
+def test_second_payment_load_appends(spark, small, tmp_path, load):
+    folder = str(tmp_path / "payments")
+    first = load(spark, small, folder).count()
+    assert first and load(spark, small, folder).count() == 2 * first
+    assert load(spark, small, folder, batch_id=1).count() == 2 * first  # replaces the second batch
+
+
+def test_orders_land_in_table_or_quarantine(spark, small, tmp_path):
+    folder = str(tmp_path / "orders")
+    rows = RP.xml_orders_to_records(spark, small, folder)
+    source = read_messages(spark, table_path(small, "xml_messages"))
+    table = RP.loaded_table(spark, folder, [*ID, "order_id", "lines"])
+    held = RP.loaded_quarantine(spark, folder)
+    assert rows.count() == source.count()
+    assert table.count() + held.count() + source.filter("value is null").count() == source.count()
+    assert held.count() == rows.filter("bad").count() and held.filter("value is null").count() == 0
+    assert table.filter("order_id is null").count() == 0
+
+
+def test_failing_job_leaves_the_others_running(spark, small, tmp_path, monkeypatch):
+    resolve, broken = J.M.conversion_for, []
+
+    def first_breaks(resolved):
+        if broken:
+            return resolve(resolved)
+        broken.append(resolved)
+        fail = F.raise_error(F.lit("made to fail")).cast("string")
+        return C.Conversion("broken", lambda df: df.withColumn("_value", fail).withColumn("_reason", fail))
+
+    monkeypatch.setattr(J.M, "conversion_for", first_breaks)
+    report = [e for e in J.run_configured_jobs(spark, small, str(tmp_path)) if "sink" in e]
+    assert [e["status"] for e in report].count("failed") == 1
+    done = [e for e in report if e["status"] == "succeeded"]
+    assert done and all(spark.read.parquet(e["sink"]).count() == e["rows_in"] for e in done if e.get("rows_in"))
+    assert any(e.get("rows_in") for e in done)
+
+
+def test_fail_policy_holds_without_the_value(spark, small):
+    source = read_messages(spark, table_path(small, "xml_messages"))
+    with pytest.raises(Exception, match="bad record in stage xml_to_json"):
+        J.route(source, C.xml_to_json(), "fail").select("key").collect()

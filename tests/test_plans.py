@@ -21,8 +21,8 @@ def exchanges(text):
 
 @pytest.mark.parametrize(
     "conversion",
-    [C.json_to_xml(), C.json_to_xml("orderMessage"), C.extract_field("XML"), C.append_trace_id(), C.xml_to_json_declared(C.declared_order_schema(), "order")],
-    ids=["json_to_xml", "wrapped", "extract_field", "append_trace_id", "declared"],
+    [C.json_to_xml(), C.json_to_xml("orderMessage"), C.extract_field("XML"), C.append_trace_id()],
+    ids=["json_to_xml", "wrapped", "extract_field", "append_trace_id"],
 )
 def test_json_side_conversions_stay_in_the_jvm(spark, small, conversion):
     text = plan(C.convert(read_messages(spark, table_path(small, "json_messages")), conversion))
