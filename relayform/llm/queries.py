@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relayform.llm import byte_bpe, exact_dedup, line_dedup, neighbours, pitman_yor, quality, simhash, source_mix, token_counts, toxicity
+from relayform.llm import (
+    byte_bpe, collocations, exact_dedup, line_dedup, neighbours, personal_data, pitman_yor, quality, simhash, source_mix, token_counts, toxicity, whitening,
+)
 from relayform.llm.text import read_table
 
 
@@ -90,3 +92,26 @@ def remove_repeated_lines(spark: SparkSession, tables: str) -> DataFrame:
 def judge_quality(spark: SparkSession, tables: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, and whether its language's limit keeps it."""
     return quality.classify(read_table(spark, tables, "documents"), read_table(spark, tables, "labels"))
+
+
+def mine_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return collocations.mine(read_table(spark, tables, "documents"))
+
+
+def _span_text(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
+
+
+def find_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document: what the plain patterns find, counted and digested, and all spans."""
+    found = personal_data.finder(personal_data.train())
+    spans = read_table(spark, tables, "documents").select("doc_id", found("text").alias("found"))
+    plain = F.filter("found", lambda s: s["plain"])
+    counts = [F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return spans.select("doc_id", *counts, F.sha2(_span_text(plain), 256).alias("base_sha256"), _span_text(F.col("found")).alias("spans"))
+
+
+def whiten_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Every usable embedding on the 32 main components of all, scaled to unit variance."""
+    return whitening.whiten(read_table(spark, tables, "embeddings"))
