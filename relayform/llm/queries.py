@@ -99,6 +99,10 @@ def mine_collocations(spark: SparkSession, tables: str) -> DataFrame:
     return collocations.mine(read_table(spark, tables, "documents"))
 
 
+def _of_kind(kind: str):
+    return lambda span: span["kind"] == kind
+
+
 def _span_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
 
@@ -108,7 +112,7 @@ def find_personal_data(spark: SparkSession, tables: str) -> DataFrame:
     found = personal_data.finder(personal_data.train())
     spans = read_table(spark, tables, "documents").select("doc_id", found("text").alias("found"))
     plain = F.filter("found", lambda s: s["plain"])
-    counts = [F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    counts = [F.size(F.filter(plain, _of_kind(kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
     return spans.select("doc_id", *counts, F.sha2(_span_text(plain), 256).alias("base_sha256"), _span_text(F.col("found")).alias("spans"))
 
 
