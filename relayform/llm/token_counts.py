@@ -9,6 +9,7 @@ tokenizer itself.  The table only saves work; no count depends on it.
 
 from __future__ import annotations
 
+import os
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,7 +35,35 @@ def _tokenizer(definition: str):
 
 
 def _lengths(definition: str, pieces: list[str]) -> list[int]:
-    return [len(e.ids) for e in _tokenizer(definition).encode_batch(pieces, add_special_tokens=False)]
+    """Tokens of each piece, all encoded in one call.
+
+    Pieces are short, so threads would cost more than they save; the setting is read
+    once, when the library first encodes.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    tokenizer = _tokenizer(definition)
+    return [len(e.ids) for i in range(0, len(pieces), BATCH) for e in tokenizer.encode_batch_fast(pieces[i : i + BATCH], add_special_tokens=False)]
+
+
+@lru_cache(maxsize=1)
+def _worker_cache(definition: str) -> dict[str, int]:
+    """Lengths of rare pieces that this worker has met, kept from task to task."""
+    return {}
+
+
+def _count_batch(texts: list[str], definition: str, known: dict[str, int]) -> list[int]:
+    """Tokens of each text; pieces in neither table are encoded once for the whole batch."""
+    rare = _worker_cache(definition)
+    if len(rare) > CACHE_ENTRIES:
+        rare.clear()
+    whole = {i for i, text in enumerate(texts) if any(c in text for c in _SEPARATORS)}
+    words = [[] if i in whole else text.split() for i, text in enumerate(texts)]
+    new = list({w for ws in words for w in ws if w not in known and w not in rare})
+    rare.update(zip(new, _lengths(definition, new), strict=True))
+    counts = [sum(known[w] if w in known else rare[w] for w in ws) for ws in words]
+    for i, n in zip(sorted(whole), _lengths(definition, [texts[i] for i in sorted(whole)]), strict=True):
+        counts[i] = n
+    return counts
 
 
 def frequent_pieces(docs: DataFrame, entries: int) -> list[str]:
@@ -73,22 +102,8 @@ def count_tokens(docs: DataFrame, definition: str, frequent: int = 20_000) -> Da
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         definition, known = table.value
-        rare: dict[str, int] = {}
         for texts in batches:
-            out = []
-            for text in texts:
-                text = text.as_py() or ""
-                if any(c in text for c in _SEPARATORS):
-                    out += _lengths(definition, [text])
-                    continue
-                words = text.split()
-                if len(rare) > CACHE_ENTRIES:
-                    rare.clear()
-                new = list({w for w in words if w not in known and w not in rare})
-                for i in range(0, len(new), BATCH):
-                    rare.update(zip(new[i : i + BATCH], _lengths(definition, new[i : i + BATCH]), strict=True))
-                out.append(sum(known[w] if w in known else rare[w] for w in words))
-            yield pa.array(out, pa.int64())
+            yield pa.array(_count_batch([t.as_py() or "" for t in texts], definition, known), pa.int64())
 
     count.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
