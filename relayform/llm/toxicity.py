@@ -85,7 +85,8 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = 40_000, words: in
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; nulls are skipped, and a document
     labelled twice counts as toxic if either label says so).  The sample is the
-    documents with the smallest hashed ids.  Without any toxic example the model
+    documents with the smallest hashed ids.  The model knows at most ``words`` words, those
+    in ``least`` documents or more that tell toxic ones best.  Without any toxic example the model
     finds every text harmless.
     """
     chosen = (
@@ -100,29 +101,33 @@ def train(docs: DataFrame, labels: DataFrame, documents: int = 40_000, words: in
 
     def instances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
+            sizes, held, others = [], [], []
             for text in batch["text"]:
                 sentences = [sorted({number[w] for w in _WORDS(m[0].lower()) if w in number}) for m in _SENTENCE.finditer(text.as_py() or "")]
-                rows.append(([s for s in sentences if s], sum(not s for s in sentences)))
-            yield pa.RecordBatch.from_arrays(
-                [batch["toxic"].cast(pa.int32()), pa.array([r[0] for r in rows], pa.list_(pa.list_(pa.int32()))), pa.array([r[1] for r in rows], pa.int32())],
-                ["toxic", "sentences", "others"],
-            )
-
-    bags = sample.mapInArrow(instances, "toxic int, sentences array<array<int>>, others int").collect()
-    if not vocabulary or not bags:
+                sizes.append([len(s) for s in sentences if s])
+                held.append([w for s in sentences for w in s])
+                others.append(sum(not s for s in sentences))
+            flat = pa.list_(pa.int32())
+            yield pa.RecordBatch.from_arrays([batch["toxic"].cast(pa.int32()), pa.array(others, pa.int32()), pa.array(sizes, flat), pa.array(held, flat)], ["toxic", "others", "sizes", "words"])
+
+    bags = sample.mapInArrow(instances, "toxic int, others int, sizes array<int>, words array<int>").toArrow()
+    if not vocabulary or not len(bags):
         return ToxicityModel({}, -1000.0)
-    weights, bias = _fit([(b.toxic, b.sentences, b.others) for b in bags], len(vocabulary), steps)
+    weights, bias = _fit(bags, len(vocabulary), steps)
     return ToxicityModel({w: float(x) for w, x in zip(vocabulary, weights, strict=True) if abs(x) > 0.01}, bias)
 
 
-def _fit(bags: list[tuple[int, list[list[int]], int]], n_words: int, steps: int, rate: float = 0.1, ridge: float = 1e-5) -> tuple[np.ndarray, float]:
-    """Maximum likelihood of the document labels under the noisy-or, by Adam over all of them."""
-    label = np.array([b[0] for b in bags], float)
-    others = np.array([b[2] for b in bags], float)
-    bag_of = np.array([i for i, b in enumerate(bags) for _ in b[1]], np.int64)
-    sentence_of = np.repeat(np.arange(len(bag_of)), [len(s) for b in bags for s in b[1]]).astype(np.int64)
-    word_of = np.array([w for b in bags for s in b[1] for w in s], np.int64)
+def _fit(bags: pa.Table, n_words: int, steps: int, rate: float = 0.1, ridge: float = 1e-5) -> tuple[np.ndarray, float]:
+    """Maximum likelihood of the document labels under the noisy-or, by Adam over all of them.
+
+    ``bags`` has a row for each document: its label, its number of sentences without a known
+    word, the number of known words in each other sentence, and those words end to end.
+    """
+    label, others = (bags[c].to_numpy().astype(float) for c in ("toxic", "others"))
+    sizes, words = (bags[c].combine_chunks() for c in ("sizes", "words"))
+    bag_of = np.repeat(np.arange(len(bags)), sizes.value_lengths().to_numpy())
+    sentence_of = np.repeat(np.arange(len(bag_of)), sizes.flatten().to_numpy())
+    word_of = words.flatten().to_numpy()
     x = np.zeros(n_words + 1)
     x[-1] = -6.0
     first, second = np.zeros_like(x), np.zeros_like(x)
