@@ -29,7 +29,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 _SPLIT = SPLIT_PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}").replace(r"\S", r"\P{White_Space}")
 #: A space that white space or the end follows: only there does a pre-token depend on what comes after it.
 _OPEN_SPACE = re.compile(r" (?:\s|$)")
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 150_000
 
 
 def read_ranks(path: str) -> list[bytes]:
