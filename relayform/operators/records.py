@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from relayform.functions import json as J
 from relayform.functions import numbers as N
@@ -132,6 +133,10 @@ def json_payment_records(df: DataFrame) -> DataFrame:
     )
 
 
+#: Order lines as :func:`xml_order_records` gives them.
+ORDER_LINES = T.ArrayType(T.StructType().add("sku", "string").add("qty", "integer").add("price", "double").add("currency", "string"))
+
+
 def xml_order_records(df: DataFrame) -> DataFrame:
     """Add ``order_id``, ``lines``, ``bad`` and ``reason`` to a frame of XML order messages.
 

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from relayform.operators import records as R
 from relayform.operators.policy import OUTPUT, QUARANTINE
 from relayform.session import run_folder
-from relayform.sources.sinks import BATCH_COLUMN, append_batch, next_batch_id, read_batches
-from relayform.sources.topics import read_messages, spread_partitions, table_path
+from relayform.sources.sinks import BATCH_COLUMN, append_batch, next_batch_id, read_stored, with_columns
+from relayform.sources.topics import MESSAGE_SCHEMA, read_messages, spread_partitions, table_path
 
 RECORD_COLUMNS = ["key", "topic", "partition", "offset", "id", "amount", "bad"]
 
@@ -56,6 +56,10 @@ SELECT key, topic, "partition", "offset",
   value IS NOT NULL AND NOT coalesce(good, false) AS bad
 FROM g
 """
+#: What a folder of loaded records holds; payments and orders each fill their own columns.
+LOADED_SCHEMA = with_columns(
+    MESSAGE_SCHEMA, id="string", amount="double", order_id="string", lines=R.ORDER_LINES, reason="string", route="string", batch_id="long"
+)
 TABLE_COLUMNS = ["key", "topic", "partition", "offset", "timestamp", "id", "amount"]
 #: Route of null values.
 SKIPPED = "skipped"
@@ -87,7 +91,7 @@ def xml_orders_to_records(spark: SparkSession, tables: str, folder: str | None =
     folder = folder or os.path.join(run_folder(spark, "orders-xml"), "orders")
     df = read_messages(spark, table_path(tables, "xml_messages"), spread=True)
     batch_id = load_records(R.xml_order_records(df), folder)
-    loaded = spark.read.parquet(folder).filter(F.col(BATCH_COLUMN) == batch_id)
+    loaded = read_stored(spark, folder, LOADED_SCHEMA).filter(F.col(BATCH_COLUMN) == batch_id)
     return loaded.withColumn("bad", F.col("route") == QUARANTINE).select(
         "key", "topic", "partition", "offset", "order_id", "lines", "bad"
     )
@@ -110,12 +114,12 @@ def load_records(records: DataFrame, folder: str, batch_id: int | None = None) -
 
 def loaded_table(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
     """The accepted rows of a loaded folder."""
-    return read_batches(spark, folder).filter(F.col("route") == OUTPUT).select(*columns)
+    return read_stored(spark, folder, LOADED_SCHEMA).filter(F.col("route") == OUTPUT).select(*columns)
 
 
 def loaded_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """The rejected rows of a loaded folder with original value and reason."""
-    return read_batches(spark, folder).filter(F.col("route") == QUARANTINE).select(
+    return read_stored(spark, folder, LOADED_SCHEMA).filter(F.col("route") == QUARANTINE).select(
         "key", "value", "topic", "partition", "offset", "timestamp", "reason"
     )
 

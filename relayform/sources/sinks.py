@@ -11,6 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from relayform.sources.topics import MESSAGE_SCHEMA
 
 BATCH_COLUMN = "batch_id"
 ROUTE_COLUMN = "route"
@@ -35,9 +38,32 @@ def next_batch_id(spark: SparkSession, path: str) -> int:
     return max((int(n.split("=")[1]) for n in names if n.startswith(f"{BATCH_COLUMN}=")), default=-1) + 1
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """Every committed batch of folder ``path``, without the batch id."""
-    return spark.read.parquet(path).drop(BATCH_COLUMN)
+def read_stored(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """What folder ``path`` holds, read with a declared schema.
+
+    A job that had nothing to write leaves no file to infer a schema from, or no folder
+    at all; both read as an empty table.  Declared columns that no file has are null.
+    """
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType = MESSAGE_SCHEMA) -> DataFrame:
+    """Every committed batch of folder ``path``, without the batch id.
+
+    ``schema`` is that of the rows given to :func:`append_batch`, by default a message frame's.
+    """
+    return read_stored(spark, path, with_columns(schema, batch_id="long")).drop(BATCH_COLUMN)
+
+
+def with_columns(schema: T.StructType, **types: str | T.DataType) -> T.StructType:
+    """``schema`` with more columns, each given as name and type."""
+    longer = T.StructType(list(schema.fields))
+    for name, kind in types.items():
+        longer.add(name, kind)
+    return longer
 
 
 def write_kafka(df: DataFrame, bootstrap_servers: str, topic: str) -> None:

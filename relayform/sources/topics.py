@@ -104,18 +104,20 @@ def spread_partitions(df: DataFrame) -> DataFrame:
 
 
 def read_message_stream(
-    spark: SparkSession, path: str, raw: bool = False, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, raw: bool = False, max_bytes_per_trigger: int | None = None
 ) -> DataFrame:
     """Streaming read of a stored topic folder or file with the declared frame schema.
 
     The schema is checked against what is stored before the stream starts;
     files are then taken oldest first, each exactly once per checkpoint.
+    ``max_bytes_per_trigger`` ends a micro-batch at the file that
+    reaches it; every batch takes one file at least.
     """
     declared = RAW_SCHEMA if raw else MESSAGE_SCHEMA
     check_frame(spark.read.parquet(path).schema, declared)
     reader = spark.readStream.schema(declared).option("latestFirst", "false")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     folder, only = _stream_folder(spark, path)
     if only is not None:
         reader = reader.option("pathGlobFilter", only)

@@ -24,11 +24,15 @@ from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from relayform.operators.convert import Conversion
 from relayform.operators.policy import OUTPUT, QUARANTINE, route
-from relayform.sources.topics import decode_messages, read_kafka_stream, read_message_stream
+from relayform.sources.sinks import read_stored, with_columns
+from relayform.sources.topics import MESSAGE_SCHEMA, decode_messages, read_kafka_stream, read_message_stream
 
 OUTPUT_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "headers"]
 QUARANTINE_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "stage", "reason"]
 
+#: What a sink folder holds: message frames with the outcome of the conversion.
+SINK_SCHEMA = with_columns(MESSAGE_SCHEMA, raw_value="binary", job_name="string", stage="string", reason="string", route="string")
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -41,7 +45,8 @@ class StreamJob:
     checkpoint: str
     policy: str = "quarantine"
     raw: bool = False
-    max_files_per_trigger: int | None = None
+    # Input of one micro-batch, in bytes: what bounds a backlog's first batch.
+    max_bytes_per_trigger: int | None = None
     # Spread each micro-batch over the default parallelism before converting:
     # for sources stored as a few large files; adds a shuffle per batch.
     spread: bool = False
@@ -49,7 +54,7 @@ class StreamJob:
 
 def routed_stream(spark: SparkSession, job: StreamJob) -> DataFrame:
     """The job's streaming frame: converted rows with ``route``, ``stage``, ``reason``."""
-    src = read_message_stream(spark, job.source, raw=job.raw, max_files_per_trigger=job.max_files_per_trigger)
+    src = read_message_stream(spark, job.source, raw=job.raw, max_bytes_per_trigger=job.max_bytes_per_trigger)
     if job.spread:
         src = src.repartition(spark.sparkContext.defaultParallelism)
     if job.raw:
@@ -170,8 +175,8 @@ def run_available(spark: SparkSession, job: StreamJob) -> dict:
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """Everything the job committed to its sink folder (both routes)."""
-    return spark.read.parquet(sink)
+    """Everything the job committed to its sink folder (both routes); nothing before its first batch."""
+    return read_stored(spark, sink, SINK_SCHEMA)
 
 
 def sink_output(spark: SparkSession, sink: str) -> DataFrame:
