@@ -201,6 +201,28 @@ def xml_to_json_declared(fields: tuple[str, ...], root: str) -> Conversion:
     return Conversion("xml_to_json_declared_schema", stages)
 
 
+def json_document() -> Conversion:
+    """JSON objects as they are; anything else is bad."""
+
+    def stages(df: DataFrame) -> DataFrame:
+        value = F.col("value")
+        bad = value.isNotNull() & J.parse_object(value).isNull()
+        return df.withColumn("_reason", F.when(bad, F.lit(J.MALFORMED))).withColumn("_value", F.when(F.col("_reason").isNull(), value))
+
+    return Conversion("json_document", stages)
+
+
+def then(first: Conversion, second: Conversion, stage: str) -> Conversion:
+    """``second`` over what ``first`` gives; a record that either rejects is bad."""
+
+    def stages(df: DataFrame) -> DataFrame:
+        begun = first.stages(df).withColumnsRenamed({"value": "_original", "_value": "value", "_reason": "_early"})
+        done = second.stages(begun).drop("value").withColumnRenamed("_original", "value")
+        return done.withColumn("_reason", F.coalesce("_early", "_reason")).drop("_early")
+
+    return Conversion(stage, stages)
+
+
 def convert(df: DataFrame, conversion: Conversion, keep_original: bool = False) -> DataFrame:
     """Replace ``value`` by its conversion; add ``bad`` and ``reason`` (and ``original``).
 

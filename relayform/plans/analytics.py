@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,9 @@ from relayform.functions import headers as H
 from relayform.functions import json as J
 from relayform.operators import convert as C
 from relayform.operators import topics as T
-from relayform.sources.topics import read_messages, table_path
+from relayform.operators.lateness import late_by_delay, record_lateness
+from relayform.session import run_folder
+from relayform.sources.topics import RECORD_ID, read_messages, table_path
 
 # The three conversion stages and the topic table each reads.
 STAGES = [
@@ -239,3 +243,15 @@ FROM (SELECT * FROM headers UNION ALL SELECT * FROM envelopes)
 WHERE trace_id IS NOT NULL
 GROUP BY trace_id, topic, source
 """
+
+
+#: Candidate watermark delays, in minutes.
+DELAYS = [1, 10, 60, 360, 1440, 2880]
+
+
+def late_records_by_delay(spark: SparkSession, tables: str, minutes: list[int] | None = None) -> DataFrame:
+    """How many records of each topic arrive later than each candidate watermark delay."""
+    named = ["xml_messages", "json_messages", "mq_envelopes", "payment_messages", "raw_records"]
+    frames = [read_messages(spark, table_path(tables, t), raw=t == "raw_records").select(*RECORD_ID, "timestamp") for t in named]
+    lateness = record_lateness(reduce(DataFrame.unionByName, frames), run_folder(spark, "late-records"))
+    return late_by_delay(lateness, minutes or DELAYS)

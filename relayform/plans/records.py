@@ -13,7 +13,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relayform.functions import json as J
+from relayform.operators import convert as C
 from relayform.operators import records as R
+from relayform.operators import sales
 from relayform.operators.policy import OUTPUT, QUARANTINE
 from relayform.session import run_folder
 from relayform.sources.sinks import BATCH_COLUMN, append_batch, next_batch_id, read_stored, with_columns
@@ -263,3 +266,27 @@ def upsert_payments(spark: SparkSession, tables: str) -> DataFrame:
     accepted = accepted_payments(spark, tables)
     merge_payments(spark, accepted, folder, batch_id=0)
     return merge_payments(spark, accepted, folder, batch_id=0)
+
+
+def sales_by_sku_and_day(spark: SparkSession, tables: str) -> DataFrame:
+    """Quantity and revenue per day, SKU and currency of the XML order and return topics."""
+    records = R.xml_order_records(read_messages(spark, table_path(tables, "xml_messages"), spread=True))
+    return sales.sales_by_sku_and_day(records.filter(F.col("order_id").isNotNull()))
+
+
+def reconcile_payment_topics(spark: SparkSession, tables: str) -> DataFrame:
+    """Payments received as XML against those received as JSON, id by id."""
+    accepted = accepted_payments(spark, tables)
+    return sales.reconcile(accepted.filter(F.col("topic") == XML_PAYMENTS), accepted.filter(F.col("topic") == JSON_PAYMENTS))
+
+
+def envelope_id_conflicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Queue envelopes whose message key, order id and embedded order id disagree.
+
+    Unwrapping drops the envelope's order id, and consumers find orders by key.
+    """
+    rows = read_messages(spark, table_path(tables, "mq_envelopes"), spread=True).withColumn("_obj", J.parse_object(F.col("value")))
+    rows = rows.withColumn("envelope_order_id", J.string_member(F.col("_obj"), "ORDER_ID")).withColumn("value", J.string_member(F.col("_obj"), C.XML_FIELD))
+    found = R.xml_order_records(rows.drop("_obj")).withColumnRenamed("order_id", "document_order_id")
+    ids = ["key", "envelope_order_id", "document_order_id"]
+    return found.filter(sales.any_differ(*map(F.col, ids))).select("key", "topic", "partition", "offset", "timestamp", *ids[1:])
