@@ -39,8 +39,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of each document of the mix, and the digest of the text that they decode to."""
     tokens = byte_bpe.read_ranks(tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = docs.select("doc_id", "lang", "source", byte_bpe.encoder(tokens)("text").alias("ids"))
-    return encoded.withColumn("decoded_sha256", F.sha2(byte_bpe.decoder(tokens)("ids"), 256))
+    encoded = docs.select("doc_id", "lang", "source", byte_bpe.checked_encoder(tokens)("text").alias("_coded"))
+    return encoded.select("doc_id", "lang", "source", "_coded.*")
 
 
 STAGES = [

@@ -16,7 +16,9 @@ from __future__ import annotations
 import base64
 import re
 import struct
+from collections.abc import Callable
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ _SPLIT = SPLIT_PATTERN.replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\
 #: A space that white space or the end follows: only there does a pre-token depend on what comes after it.
 _OPEN_SPACE = re.compile(r" (?:\s|$)")
 CACHE_ENTRIES = 150_000
+#: Texts encoded before their ids move to an Arrow array, so that a batch's ids are held once.
+_ROWS = 256
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -114,21 +118,22 @@ def _cache(model: bytes) -> PieceCache:
     return PieceCache(model)
 
 
-def encoder(tokens: list[bytes]):
-    """A column function: text to token ids (``array<int>``); null and empty texts give no ids."""
+def _encoding(tokens: list[bytes]) -> Callable[[pa.Array], pa.Array]:
     model = sentencepiece_model(tokens)
 
     def encode(texts: pa.Array) -> pa.Array:
         cache = _cache(model)
-        parts = [cache.encode(t.as_py() or "") for t in texts]
-        offsets = np.cumsum([0, *(len(p) // 4 for p in parts)], dtype=np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), np.int32)))
+        done = [pa.array([], pa.list_(pa.int32()))]
+        for start in range(0, len(texts), _ROWS):
+            parts = [cache.encode(t.as_py() or "") for t in texts[start : start + _ROWS]]
+            offsets = np.cumsum([0, *(len(p) // 4 for p in parts)], dtype=np.int32)
+            done.append(pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(parts), np.int32))))
+        return pa.concat_arrays(done)
 
-    return F.arrow_udf(encode, "array<int>").asNondeterministic()
+    return encode
 
 
-def decoder(tokens: list[bytes]):
-    """A column function: token ids to the bytes they stand for (``binary``); null gives none."""
+def _decoding(tokens: list[bytes]) -> Callable[[pa.Array], pa.Array]:
     data, ends = b"".join(tokens), np.cumsum([0, *map(len, tokens)], dtype=np.int32)
 
     def decode(ids: pa.Array) -> pa.Array:
@@ -139,7 +144,42 @@ def decoder(tokens: list[bytes]):
             out.append(b"" if found is None else _joined(found))
         return pa.array(out, pa.binary())
 
-    return F.arrow_udf(decode, "binary")
+    return decode
+
+
+def encoder(tokens: list[bytes]):
+    """A column function: text to token ids (``array<int>``); null and empty texts give no ids."""
+    encode = _encoding(tokens)
+
+    def ids(texts: pa.Array) -> pa.Array:
+        return encode(texts)
+
+    return F.arrow_udf(ids, "array<int>").asNondeterministic()
+
+
+def decoder(tokens: list[bytes]):
+    """A column function: token ids to the bytes they stand for (``binary``); null gives none."""
+    decode = _decoding(tokens)
+
+    def data(ids: pa.Array) -> pa.Array:
+        return decode(ids)
+
+    return F.arrow_udf(data, "binary")
+
+
+def checked_encoder(tokens: list[bytes]):
+    """A column function: text to its ``ids`` and the SHA-256 of the bytes that they decode to.
+
+    Both steps run in one Python worker, which takes half the memory of two.
+    """
+    encode, decode = _encoding(tokens), _decoding(tokens)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encode(texts)
+        digests = [sha256(b.as_py()).hexdigest() for start in range(0, len(ids), _ROWS) for b in decode(ids[start : start + _ROWS])]
+        return pa.StructArray.from_arrays([ids, pa.array(digests, pa.string())], ["ids", "decoded_sha256"])
+
+    return F.arrow_udf(both, "ids array<int>, decoded_sha256 string").asNondeterministic()
 
 
 def _joined(values: pa.BinaryArray) -> bytes:
