@@ -9,6 +9,9 @@ names, control characters, arrays directly inside arrays) run first as
 regular expressions over the variant's normalised compact JSON text.
 Spark's XML writer rejects a key with an unbound namespace prefix, so the ":"
 of such keys is replaced while the XML is written.
+
+Spark reads and writes JSON with a stack frame a level.  Objects deeper than
+``MOST_LEVELS`` are therefore never parsed here; ``deepjson`` reads them.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ import uuid
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from relayform.functions.deepjson import MALFORMED
 from relayform.functions.names import XML_NAME_JAVA, is_blank, is_xml_name
 
 # A JSON value that is an object starts with "{" after JSON white space.
@@ -37,8 +41,10 @@ _BAD_CHAR_ESCAPE = (
 # Only a string's first quote follows "{" or ","; a further colon continues where the last match ended.
 _KEY_COLON = r'((?:[{,]"|\G)[^":\\]*+):(?=[^"\\]*+":)'
 
-# Message of a JSON text rejected by the parser.
-MALFORMED = "malformed JSON, not an object, or duplicate keys"
+#: Objects nested deeper are left to ``deepjson``: from about 900 levels Spark runs out of stack.
+MOST_LEVELS = 400
+#: Every text that Spark's parser refuses for its limits has more characters.
+_SHORTEST_BEYOND = 2 * MOST_LEVELS
 
 # The marker that stands in as to_xml's attribute prefix: no key that passes
 # the XML name check can start with it, so no key becomes an attribute.
@@ -52,14 +58,35 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _is_deep(c: Column) -> Column:
+    """Whether JSON is nested deeper than ``MOST_LEVELS``; only texts with as many brackets are walked."""
+    opened = F.length(c) - F.length(F.translate(c, "{[", ""))
+    brackets = F.regexp_replace(F.regexp_replace(c, _STRING_TOKEN, ""), r"[^\[\]{}]++", "")
+    start = F.struct(F.lit(0).alias("now"), F.lit(0).alias("most"))
+
+    def step(level: Column, bracket: Column) -> Column:
+        now = level["now"] + F.when(bracket.isin("{", "["), 1).otherwise(-1)
+        return F.struct(now.alias("now"), F.greatest(level["most"], now).alias("most"))
+
+    walked = F.aggregate(F.split(brackets, ""), start, step, lambda level: level["most"])
+    return F.when(opened > MOST_LEVELS, walked > MOST_LEVELS).otherwise(False)
+
+
+def beyond_parser(col: Column | str, obj: Column) -> Column:
+    """The text, where :func:`parse_object` gave no object but a limit may be the cause; else null."""
+    c = _col(col)
+    return F.when(obj.isNull() & (F.length(c) > _SHORTEST_BEYOND) & c.rlike(_OBJECT_START), c)
+
+
 def parse_object(col: Column | str) -> Column:
     """Variant of a well-formed JSON object without duplicate keys, else null.
 
     Spark's parser stops after the first value.  So the text is parsed as the first of
     two items, the second being a mark no message can know: text after the object
-    breaks that list.  Spark refuses strings of more than 20 MB, which gives null too.
+    breaks that list.  Objects beyond the parser's limits give null too.
     """
     c = _col(col)
+    c = F.when(~_is_deep(c), c)
     mark = uuid.uuid4().hex
     pair = F.try_parse_json(F.when(c.rlike(_OBJECT_START), F.concat(F.lit("["), c, F.lit(f',"{mark}"]'))))
     whole = lambda p: F.when(F.try_variant_get(p, "$[1]", "string") == mark, F.try_variant_get(p, "$[0]", "variant"))
@@ -141,6 +168,11 @@ def check_outer_node(outer_node):
     return outer_node
 
 
+def in_outer(xml: Column, outer: str | None) -> Column:
+    """XML text inside the outer element, if there is one."""
+    return xml if outer is None else F.concat(F.lit(f"<{outer}>"), xml, F.lit(f"</{outer}>"))
+
+
 def write_xml(obj: Column, norm: Column, outer: str | None = None) -> Column:
     """XML text of a variant object already checked by :func:`xml_unsafe_reason`.
 
@@ -161,22 +193,4 @@ def write_xml(obj: Column, norm: Column, outer: str | None = None) -> Column:
     )
     inner = F.regexp_replace(written, r"\A<r><w/></r>\s*\z|\A<r><w>|</w></r>\s*\z", "")
     inner = F.replace(inner, F.lit(colon), F.lit(":"))
-    if outer is not None:
-        inner = F.concat(F.lit(f"<{outer}>"), inner, F.lit(f"</{outer}>"))
-    return inner
-
-
-def json_to_xml(col: Column | str, outer_node: str | None = None) -> Column:
-    """struct<value, reason>: JSON messages as XML, no declaration, no added root.
-
-    Each key becomes an element, arrays repeat their element, ``content``
-    gives the parent's text, and nothing becomes an attribute.  With an outer
-    node the fragment is wrapped in that element.
-    """
-    outer = check_outer_node(outer_node)
-    c = _col(col)
-    obj = parse_object(c)
-    norm = F.to_json(obj)
-    reason = F.when(c.isNull(), F.lit(None)).when(obj.isNull(), F.lit(MALFORMED)).otherwise(xml_unsafe_reason(norm))
-    value = F.when(c.isNotNull() & reason.isNull(), write_xml(obj, norm, outer))
-    return F.struct(value.alias("value"), reason.alias("reason"))
+    return in_outer(inner, outer)

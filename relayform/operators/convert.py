@@ -16,6 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from relayform.functions import deepjson as D
 from relayform.functions import headers as H
 from relayform.functions import json as J
 from relayform.functions import xml as X
@@ -49,6 +50,20 @@ def _from_struct(df: DataFrame, result: Column) -> DataFrame:
     return out.withColumn("_value", F.col("_result.value")).withColumn("_reason", F.col("_result.reason")).drop("_result")
 
 
+def with_object(df: DataFrame) -> DataFrame:
+    """Add ``_obj``, the JSON object in ``value`` as a variant; null where there is none.
+
+    Of an object beyond the limits of Spark's parser, ``_obj`` holds the upper two levels;
+    deeper objects and arrays are empty there.
+    """
+    return _staged(
+        df,
+        ("_parsed", lambda: J.parse_object("value")),
+        ("_upper", lambda: D.deep_outline(J.beyond_parser("value", F.col("_parsed")))),
+        ("_obj", lambda: F.coalesce("_parsed", J.parse_object("_upper.value"))),
+    ).drop("_parsed", "_upper")
+
+
 def xml_to_json() -> Conversion:
     """XML of any shape to JSON; the root name is the top key, leaves stay strings."""
     return Conversion("xml_to_json", lambda df: _from_struct(df, X.xml_to_json(F.col("value"))))
@@ -60,11 +75,13 @@ def _json_to_xml_stages(df: DataFrame, outer: str | None) -> DataFrame:
         df,
         ("_obj", lambda: J.parse_object(value)),
         ("_norm", lambda: F.to_json(F.col("_obj"))),
-        ("_reason", lambda: F.when(value.isNull(), F.lit(None))
-            .when(F.col("_obj").isNull(), F.lit(J.MALFORMED))
+        ("_deep", lambda: D.deep_to_xml(J.beyond_parser(value, F.col("_obj")))),
+        ("_reason", lambda: F.when(value.isNull() | F.col("_deep.value").isNotNull(), F.lit(None))
+            .when(F.col("_obj").isNull(), F.coalesce("_deep.reason", F.lit(J.MALFORMED)))
             .otherwise(J.xml_unsafe_reason(F.col("_norm")))),
-        ("_value", lambda: F.when(value.isNotNull() & F.col("_reason").isNull(), J.write_xml(F.col("_obj"), F.col("_norm"), outer))),
-    ).drop("_obj", "_norm")
+        ("_value", lambda: F.when(value.isNotNull() & F.col("_reason").isNull(),
+                                  F.coalesce(J.in_outer(F.col("_deep.value"), outer), J.write_xml(F.col("_obj"), F.col("_norm"), outer)))),
+    ).drop("_obj", "_norm", "_deep")
 
 
 def json_to_xml(outer_node: str | None = None) -> Conversion:
@@ -84,8 +101,7 @@ def extract_field(name: str) -> Conversion:
     def stages(df: DataFrame) -> DataFrame:
         value = F.col("value")
         return _staged(
-            df,
-            ("_obj", lambda: J.parse_object(value)),
+            with_object(df),
             ("_m", lambda: J.member(F.col("_obj"), name)),
             ("_t", lambda: J.json_type(F.col("_m"))),
             ("_reason", lambda: F.when(value.isNull(), F.lit(None))
@@ -111,10 +127,11 @@ def append_trace_id() -> Conversion:
         return _staged(
             df,
             ("_obj", lambda: J.parse_object(value)),
-            ("_reason", lambda: F.when(value.isNull(), F.lit(None)).when(F.col("_obj").isNull(), F.lit(J.MALFORMED))),
-            ("_value", lambda: F.when(value.isNotNull() & F.col("_reason").isNull(),
-                                      J.with_top_field(F.col("_obj"), "traceId", H.b3_trace_id("headers")))),
-        ).drop("_obj")
+            ("_deep", lambda: D.deep_with_top_field(J.beyond_parser(value, F.col("_obj")), "traceId", H.b3_trace_id("headers"))),
+            ("_value", lambda: F.when(value.isNotNull(),
+                                      F.coalesce("_deep.value", J.with_top_field(F.col("_obj"), "traceId", H.b3_trace_id("headers"))))),
+            ("_reason", lambda: F.when(value.isNotNull() & F.col("_value").isNull(), F.lit(J.MALFORMED))),
+        ).drop("_obj", "_deep")
 
     return Conversion("append_trace_id", stages)
 
@@ -144,8 +161,7 @@ def envelope_to_json() -> Conversion:
         xml, trace = F.col("_xml"), F.col("_trace")
         xt, tt = J.json_type(xml), J.json_type(trace)
         staged = _staged(
-            df,
-            ("_obj", lambda: J.parse_object(value)),
+            with_object(df),
             ("_xml", lambda: J.member(F.col("_obj"), XML_FIELD)),
             ("_trace", lambda: J.member(F.col("_obj"), TRACE_FIELD)),
             ("_early", lambda: F.when(value.isNull(), F.lit(None))
@@ -206,8 +222,12 @@ def json_document() -> Conversion:
 
     def stages(df: DataFrame) -> DataFrame:
         value = F.col("value")
-        bad = value.isNotNull() & J.parse_object(value).isNull()
-        return df.withColumn("_reason", F.when(bad, F.lit(J.MALFORMED))).withColumn("_value", F.when(F.col("_reason").isNull(), value))
+        bad = value.isNotNull() & F.col("_obj").isNull()
+        return _staged(
+            with_object(df),
+            ("_reason", lambda: F.when(bad, F.lit(J.MALFORMED))),
+            ("_value", lambda: F.when(F.col("_reason").isNull(), value)),
+        ).drop("_obj")
 
     return Conversion("json_document", stages)
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from relayform.functions import json as J
 from relayform.functions import numbers as N
 from relayform.functions.xml import xml_elements
+from relayform.operators.convert import with_object
 
 
 def _el(els: Column, pos: Column) -> Column:
@@ -101,7 +102,7 @@ def json_payment_records(df: DataFrame) -> DataFrame:
     """
     value = F.col("value")
     staged = (
-        df.withColumn("_obj", J.parse_object(value))
+        with_object(df)
         .withColumn("_pay", J.member(F.col("_obj"), "Payment"))
         .withColumn("_pid", J.member(F.col("_pay"), "id"))
         .withColumn("_amt", J.member(F.col("_pay"), "amount"))

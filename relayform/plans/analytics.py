@@ -212,7 +212,7 @@ def trace_activity(spark: SparkSession, tables: str) -> DataFrame:
         df = _read(spark, tables, table)
         part = df.select(H.b3_trace_id("headers").alias("trace_id"), "topic", F.lit("b3_header").alias("source"), "timestamp")
         if table == "mq_envelopes":
-            envelope = df.withColumn("_obj", J.parse_object(F.col("value"))).select(
+            envelope = C.with_object(df).select(
                 J.string_member(F.col("_obj"), C.TRACE_FIELD).alias("trace_id"), "topic",
                 F.lit("envelope").alias("source"), "timestamp",
             )

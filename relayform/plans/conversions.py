@@ -105,7 +105,7 @@ def xml_to_json_declared_schema(spark: SparkSession, tables: str) -> DataFrame:
 
 def extract_trace_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Each envelope's ORDER_ID and TRACEY_ID (strings only) beside its message key."""
-    df = read_messages(spark, table_path(tables, "mq_envelopes")).withColumn("_obj", J.parse_object(F.col("value")))
+    df = C.with_object(read_messages(spark, table_path(tables, "mq_envelopes")))
     obj = F.col("_obj")
     return df.select(
         "key",

@@ -285,7 +285,7 @@ def envelope_id_conflicts(spark: SparkSession, tables: str) -> DataFrame:
 
     Unwrapping drops the envelope's order id, and consumers find orders by key.
     """
-    rows = read_messages(spark, table_path(tables, "mq_envelopes"), spread=True).withColumn("_obj", J.parse_object(F.col("value")))
+    rows = C.with_object(read_messages(spark, table_path(tables, "mq_envelopes"), spread=True))
     rows = rows.withColumn("envelope_order_id", J.string_member(F.col("_obj"), "ORDER_ID")).withColumn("value", J.string_member(F.col("_obj"), C.XML_FIELD))
     found = R.xml_order_records(rows.drop("_obj")).withColumnRenamed("order_id", "document_order_id")
     ids = ["key", "envelope_order_id", "document_order_id"]
