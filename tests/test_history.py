@@ -35,7 +35,7 @@ def test_a_key_with_most_rows_spans_slices(spark, tmp_path, slices):
     rng = random.Random(slices)
     rows = []
     for i in range(3_000):
-        key = "hot" if i % 3 else rng.choice(["a", "A", " a", ""])
+        key = "hot" if i % 5 else rng.choice(["a", "A", " a", ""])
         document = None if rng.random() < 0.05 else bytes([0 if 500 < i < 2_500 and i % 400 else rng.randrange(3)])
         rows.append((key, f"t{i % 2}", i % 3, i, T0 + dt.timedelta(seconds=i // 2), document))
     rows += rng.sample(rows, 300)  # stored copies
