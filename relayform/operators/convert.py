@@ -50,16 +50,21 @@ def _from_struct(df: DataFrame, result: Column) -> DataFrame:
     return out.withColumn("_value", F.col("_result.value")).withColumn("_reason", F.col("_result.reason")).drop("_result")
 
 
-def with_object(df: DataFrame) -> DataFrame:
+def _read_deep(any_depth: bool, result: Column) -> Column:
+    """struct<value, reason> of the Python step for objects beyond Spark's parser, or nulls without that step."""
+    return result if any_depth else F.lit(None).cast(X.CONVERTED)
+
+
+def with_object(df: DataFrame, any_depth: bool = True) -> DataFrame:
     """Add ``_obj``, the JSON object in ``value`` as a variant; null where there is none.
 
     Of an object beyond the limits of Spark's parser, ``_obj`` holds the upper two levels;
-    deeper objects and arrays are empty there.
+    deeper objects and arrays are empty there.  Without ``any_depth`` it is null.
     """
     return _staged(
         df,
         ("_parsed", lambda: J.parse_object("value")),
-        ("_upper", lambda: D.deep_outline(J.beyond_parser("value", F.col("_parsed")))),
+        ("_upper", lambda: _read_deep(any_depth, D.deep_outline(J.beyond_parser("value", F.col("_parsed"))))),
         ("_obj", lambda: F.coalesce("_parsed", J.parse_object("_upper.value"))),
     ).drop("_parsed", "_upper")
 
@@ -69,13 +74,13 @@ def xml_to_json() -> Conversion:
     return Conversion("xml_to_json", lambda df: _from_struct(df, X.xml_to_json(F.col("value"))))
 
 
-def _json_to_xml_stages(df: DataFrame, outer: str | None) -> DataFrame:
+def _json_to_xml_stages(df: DataFrame, outer: str | None, any_depth: bool) -> DataFrame:
     value = F.col("value")
     return _staged(
         df,
         ("_obj", lambda: J.parse_object(value)),
         ("_norm", lambda: F.to_json(F.col("_obj"))),
-        ("_deep", lambda: D.deep_to_xml(J.beyond_parser(value, F.col("_obj")))),
+        ("_deep", lambda: _read_deep(any_depth, D.deep_to_xml(J.beyond_parser(value, F.col("_obj"))))),
         ("_reason", lambda: F.when(value.isNull() | F.col("_deep.value").isNotNull(), F.lit(None))
             .when(F.col("_obj").isNull(), F.coalesce("_deep.reason", F.lit(J.MALFORMED)))
             .otherwise(J.xml_unsafe_reason(F.col("_norm")))),
@@ -84,24 +89,25 @@ def _json_to_xml_stages(df: DataFrame, outer: str | None) -> DataFrame:
     ).drop("_obj", "_norm", "_deep")
 
 
-def json_to_xml(outer_node: str | None = None) -> Conversion:
+def json_to_xml(outer_node: str | None = None, any_depth: bool = False) -> Conversion:
     """JSON objects to XML; inside ``outer_node`` when it names an element.
 
     An absent, empty or blank outer node gives plain ``json_to_xml``; an
-    invalid one raises here, before any record is read.
+    invalid one raises here, before any record is read.  ``any_depth`` adds a Python step
+    for objects beyond the limits of Spark's parser, which are bad records otherwise.
     """
     outer = J.check_outer_node(outer_node)
     stage = "json_to_xml" if outer is None else "json_to_xml_wrapped"
-    return Conversion(stage, lambda df: _json_to_xml_stages(df, outer))
+    return Conversion(stage, lambda df: _json_to_xml_stages(df, outer, any_depth))
 
 
-def extract_field(name: str) -> Conversion:
-    """The top-level string field ``name`` of JSON messages, read strictly."""
+def extract_field(name: str, any_depth: bool = False) -> Conversion:
+    """The top-level string field ``name`` of JSON messages, read strictly; ``any_depth`` as in :func:`json_to_xml`."""
 
     def stages(df: DataFrame) -> DataFrame:
         value = F.col("value")
         return _staged(
-            with_object(df),
+            with_object(df, any_depth),
             ("_m", lambda: J.member(F.col("_obj"), name)),
             ("_t", lambda: J.json_type(F.col("_m"))),
             ("_reason", lambda: F.when(value.isNull(), F.lit(None))
@@ -116,10 +122,11 @@ def extract_field(name: str) -> Conversion:
     return Conversion("extract_field", stages)
 
 
-def append_trace_id() -> Conversion:
+def append_trace_id(any_depth: bool = False) -> Conversion:
     """Set top-level ``traceId`` of JSON objects from the last ``b3`` header.
 
     Any present ``traceId`` is replaced; with no ``b3`` header it is removed.
+    ``any_depth`` is as in :func:`json_to_xml`.
     """
 
     def stages(df: DataFrame) -> DataFrame:
@@ -127,7 +134,7 @@ def append_trace_id() -> Conversion:
         return _staged(
             df,
             ("_obj", lambda: J.parse_object(value)),
-            ("_deep", lambda: D.deep_with_top_field(J.beyond_parser(value, F.col("_obj")), "traceId", H.b3_trace_id("headers"))),
+            ("_deep", lambda: _read_deep(any_depth, D.deep_with_top_field(J.beyond_parser(value, F.col("_obj")), "traceId", H.b3_trace_id("headers")))),
             ("_value", lambda: F.when(value.isNotNull(),
                                       F.coalesce("_deep.value", J.with_top_field(F.col("_obj"), "traceId", H.b3_trace_id("headers"))))),
             ("_reason", lambda: F.when(value.isNotNull() & F.col("_value").isNull(), F.lit(J.MALFORMED))),

@@ -61,9 +61,9 @@ def conversion_for(resolved: Resolved) -> C.Conversion:
     if resolved.converter == XML_TO_JSON:
         return C.xml_to_json()
     if resolved.converter == JSON_TO_XML:
-        return C.json_to_xml()
+        return C.json_to_xml(any_depth=True)
     if resolved.converter == JSON_TO_XML_WRAPPED:
-        return C.json_to_xml(resolved.outer_node)
+        return C.json_to_xml(resolved.outer_node, any_depth=True)
     return C.envelope_to_json()
 
 

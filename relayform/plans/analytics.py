@@ -153,7 +153,7 @@ def xml_json_xml_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     declaration, comments and white space between tags.  Attributes come
     back as child elements, so documents with attributes change.
     """
-    both = round_trip(_read(spark, tables, "xml_messages", spread=True), C.xml_to_json(), C.json_to_xml())
+    both = round_trip(_read(spark, tables, "xml_messages", spread=True), C.xml_to_json(), C.json_to_xml(any_depth=True))
     same = _tree(F.col("original")) == _tree(F.col("value"))
     return both.select(
         "key", "topic", "partition", "offset", F.col("there").alias("json"), "value",
@@ -168,7 +168,7 @@ def json_xml_json_round_trip(spark: SparkSession, tables: str) -> DataFrame:
     Documents compare structurally (keys in any order).  Numbers, booleans
     and nulls come back as strings, so documents holding them change.
     """
-    both = round_trip(_read(spark, tables, "json_messages", spread=True), C.json_to_xml(), C.xml_to_json())
+    both = round_trip(_read(spark, tables, "json_messages", spread=True), C.json_to_xml(any_depth=True), C.xml_to_json())
     same = F.to_json(F.try_parse_json(F.col("original"))) == F.to_json(F.try_parse_json(F.col("value")))
     return both.select(
         "key", "topic", "partition", "offset", F.col("there").alias("xml"), "value",

@@ -70,7 +70,7 @@ def xml_to_json(spark: SparkSession, tables: str) -> DataFrame:
 
 def json_to_xml(spark: SparkSession, tables: str) -> DataFrame:
     """Every JSON order message as XML without declaration or added root."""
-    return _converted(spark, tables, "json_messages", C.json_to_xml())
+    return _converted(spark, tables, "json_messages", C.json_to_xml(any_depth=True))
 
 
 def json_to_xml_wrapped(spark: SparkSession, tables: str, outer_node: str = "orderMessage") -> DataFrame:
@@ -78,17 +78,17 @@ def json_to_xml_wrapped(spark: SparkSession, tables: str, outer_node: str = "ord
 
     An invalid outer node fails here, before any record is read.
     """
-    return _converted(spark, tables, "json_messages", C.json_to_xml(outer_node))
+    return _converted(spark, tables, "json_messages", C.json_to_xml(outer_node, any_depth=True))
 
 
 def extract_field(spark: SparkSession, tables: str, field: str = "XML") -> DataFrame:
     """One top-level string field of each queue envelope, read strictly."""
-    return _converted(spark, tables, "mq_envelopes", C.extract_field(field))
+    return _converted(spark, tables, "mq_envelopes", C.extract_field(field, any_depth=True))
 
 
 def append_trace_id(spark: SparkSession, tables: str) -> DataFrame:
     """JSON order messages with top-level ``traceId`` taken from their ``b3`` header."""
-    return _converted(spark, tables, "json_messages", C.append_trace_id())
+    return _converted(spark, tables, "json_messages", C.append_trace_id(any_depth=True))
 
 
 def envelope_to_json(spark: SparkSession, tables: str) -> DataFrame:

@@ -57,7 +57,7 @@ def stream_stage_totals(spark: SparkSession, tables: str, folder: str | None = N
     that never had a row has no totals.
     """
     totals = None
-    for table, conversion in (("xml_messages", C.xml_to_json()), ("json_messages", C.json_to_xml()), ("mq_envelopes", C.envelope_to_json())):
+    for table, conversion in (("xml_messages", C.xml_to_json()), ("json_messages", C.json_to_xml(any_depth=True)), ("mq_envelopes", C.envelope_to_json())):
         app_name = f"counted-{conversion.stage}"
         job = StreamJob(app_name, table_path(tables, table), conversion, *job_folders(spark, app_name, folder and os.path.join(folder, app_name)),
                         policy="quarantine", max_bytes_per_trigger=BATCH_BYTES)

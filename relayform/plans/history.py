@@ -25,7 +25,7 @@ def order_documents(spark: SparkSession, tables: str, folder: str) -> DataFrame:
     XML becomes JSON, JSON objects stay as they are, and envelopes give the document in
     their XML.  Records that hold none go to the quarantine route with their reason.
     """
-    unwrapped = C.then(C.extract_field(C.XML_FIELD), C.xml_to_json(), "envelope_document")
+    unwrapped = C.then(C.extract_field(C.XML_FIELD, any_depth=True), C.xml_to_json(), "envelope_document")
     for number, (table, conversion) in enumerate([("xml_messages", C.xml_to_json()), ("json_messages", C.json_document()), ("mq_envelopes", unwrapped)]):
         rows = read_messages(spark, table_path(tables, table), spread=True).filter(F.col("key").isNotNull())
         if table == "xml_messages":

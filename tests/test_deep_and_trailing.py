@@ -46,7 +46,7 @@ def test_deep_text_equals_the_plain_printer():
 TRAILING = ['{"a":"1"} junk', '{"a":"1"}}', '{"a":"1"}]', '{"a":"1"},{"b":"2"}', '{"a":"1"} {"b":"2"}']
 
 
-@pytest.mark.parametrize("conversion", [C.json_to_xml(), C.json_to_xml("o"), C.extract_field("a"), C.append_trace_id(), C.envelope_to_json()])
+@pytest.mark.parametrize("conversion", [C.json_to_xml(any_depth=True), C.json_to_xml("o", any_depth=True), C.extract_field("a", any_depth=True), C.append_trace_id(any_depth=True), C.envelope_to_json()])
 def test_text_after_the_object_is_bad(spark, conversion):
     rows = C.convert(frame(spark, [*TRAILING, ' {"a":"1","XML":"<r/>","TRACEY_ID":"t"}\n']), conversion).orderBy("offset").collect()
     assert [r.bad for r in rows] == [True] * len(TRAILING) + [False]
@@ -64,7 +64,7 @@ def deep(depth, inner='"<x>"'):
 @pytest.mark.parametrize("depth", [401, 990, 1_200, 50_000])
 def test_deep_json_converts(spark, depth):
     """Around 990 levels Spark's parser still accepts what its writer has no stack for."""
-    row = C.convert(frame(spark, [deep(depth)]), C.json_to_xml("o")).first()
+    row = C.convert(frame(spark, [deep(depth)]), C.json_to_xml("o", any_depth=True)).first()
     assert (row.value, row.bad) == ("<o>" + "<a>" * depth + "&lt;x&gt;" + "</a>" * depth + "</o>", False)
 
 
@@ -86,10 +86,10 @@ def test_deep_json_keeps_the_rules(spark):
     df = frame(spark, texts)
     read = lambda c: [(r.value, r.bad) for r in C.convert(df, c).orderBy("offset").collect()]
     bad = (None, True)
-    assert read(C.extract_field("XML")) == [("<r>1</r>", False), bad, bad, bad, bad]
+    assert read(C.extract_field("XML", any_depth=True)) == [("<r>1</r>", False), bad, bad, bad, bad]
     assert read(C.envelope_to_json()) == [('{"r":"1","traceId":"t"}', False), bad, bad, bad, bad]
-    assert [b for _, b in read(C.json_to_xml())] == [False, True, True, True, True]
-    traced = read(C.append_trace_id())
+    assert [b for _, b in read(C.json_to_xml(any_depth=True))] == [False, True, True, True, True]
+    traced = read(C.append_trace_id(any_depth=True))
     assert [b for _, b in traced] == [False, True, True, True, False]
     assert traced[0][0] == f'{{"XML":"<r>1</r>","TRACEY_ID":"t","far":{far}}}'
 
@@ -116,7 +116,7 @@ def test_both_ways_of_writing_xml_agree(spark):
         texts.append(json.dumps(dict(sorted(obj.items())), sort_keys=True))
 
     gather()
-    for row in C.convert(frame(spark, texts), C.json_to_xml()).orderBy("offset").collect():
+    for row in C.convert(frame(spark, texts), C.json_to_xml(any_depth=True)).orderBy("offset").collect():
         text = texts[row.offset]
         try:
             value, reason = deepjson.to_xml(text), None
