@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from relayform.functions.numbers import bit_at
 from relayform.operators.policy import route
 from relayform.sources.sinks import append_batch, read_stored
 from relayform.sources.topics import RECORD_ID, read_message_stream
@@ -34,18 +35,12 @@ def seen_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
     return merged.unionByName(since).drop("batch_id")
 
 
-def _bit(bits, place):
-    """The bit at ``place`` of a bitmap."""
-    byte = F.conv(F.hex(F.substring(bits, F.floor(place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return F.call_function("shiftright", byte, (place % 8).cast("int")).bitwiseAND(F.lit(1))
-
-
 def new_records(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """One copy of each record of ``batch`` that ``seen`` doesn't hold, with its ``bucket``."""
     once = batch.dropDuplicates(RECORD_ID).withColumn("bucket", F.bitmap_bucket_number("offset"))
     blocks = seen.join(once.select(*BLOCK).distinct(), BLOCK, "left_semi").groupBy(*BLOCK).agg(F.bitmap_or_agg("bits").alias("bits"))
     marked = once.join(blocks, BLOCK, "left")
-    return marked.filter(F.coalesce(_bit(F.col("bits"), F.bitmap_bit_position("offset")), F.lit(0)) == 0).drop("bits")
+    return marked.filter(F.coalesce(bit_at(F.col("bits"), F.bitmap_bit_position("offset")), F.lit(0)) == 0).drop("bits")
 
 
 def run_once_each(spark: SparkSession, job: StreamJob) -> None:
