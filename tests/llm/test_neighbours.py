@@ -81,7 +81,7 @@ def test_large_tables_need_few_comparisons(spark):
     """Counts, by the buckets alone, the rows that queries meet among 50,000 independent vectors."""
     x = np.random.default_rng(8).normal(size=(50_000, 64))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
-    q, probes, tables = x[:60], neighbours.default_probes(len(x)), 32
+    q, probes, tables = x[:60], neighbours.PROBES, 32
     met = np.zeros((len(q), len(x)), bool)
     for table in range(tables):
         places = []
@@ -95,3 +95,18 @@ def test_large_tables_need_few_comparisons(spark):
     top = np.argsort(-cosine, axis=1)[:, :5]
     assert met.mean() < 0.1
     assert np.take_along_axis(met, top, 1).mean() >= 0.9
+
+
+def test_the_same_buckets_are_searched_at_every_size(spark, monkeypatch):
+    looked, place = set(), neighbours._placed
+
+    def placed(vectors, tables, probes, *rest, **options):
+        looked.add((tables, probes))
+        return place(vectors, tables, probes, *rest, **options)
+
+    monkeypatch.setattr(neighbours, "_placed", placed)
+    for n in (20, 1_500):
+        x = np.random.default_rng(n).normal(size=(n, 16))
+        df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+        assert neighbours.nearest(df, F.col("vec_id") == 0).count() == 5
+    assert looked == {(32, neighbours.PROBES), (32, 1)}
