@@ -37,10 +37,12 @@ def seen_before(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
 
 def new_records(batch: DataFrame, seen: DataFrame) -> DataFrame:
     """One copy of each record of ``batch`` that ``seen`` doesn't hold, with its ``bucket``."""
-    once = batch.dropDuplicates(RECORD_ID).withColumn("bucket", F.bitmap_bucket_number("offset"))
-    blocks = seen.join(once.select(*BLOCK).distinct(), BLOCK, "left_semi").groupBy(*BLOCK).agg(F.bitmap_or_agg("bits").alias("bits"))
-    marked = once.join(blocks, BLOCK, "left")
-    return marked.filter(F.coalesce(bit_at(F.col("bits"), F.bitmap_bit_position("offset")), F.lit(0)) == 0).drop("bits")
+    placed = batch.withColumn("bucket", F.bitmap_bucket_number("offset"))
+    blocks = seen.join(placed.select(*BLOCK).distinct(), BLOCK, "left_semi").groupBy(*BLOCK).agg(F.bitmap_or_agg("bits").alias("bits"))
+    # Records seen before leave first, so only new ones are shuffled to find their copies.
+    marked = placed.join(blocks, BLOCK, "left")
+    fresh = marked.filter(F.coalesce(bit_at(F.col("bits"), F.bitmap_bit_position("offset")), F.lit(0)) == 0).drop("bits")
+    return fresh.dropDuplicates(RECORD_ID)
 
 
 def run_once_each(spark: SparkSession, job: StreamJob) -> None:

@@ -57,3 +57,10 @@ def test_a_repeated_batch_changes_nothing(spark, tmp_path):
         (tmp_path / "checkpoint" / "commits" / name).unlink()
     D.run_once_each(spark, job(tmp_path))
     assert sorted(r.value for r in S.sink_output(spark, str(tmp_path / "sink")).collect()) == ['{"a":""}', '{"b":""}', '{"c":""}']
+
+
+def test_records_seen_before_leave_before_copies_are_sought(spark):
+    """Seeking copies shuffles whole records, so it comes last in the plan, which is printed from the end."""
+    batch = frame(spark, ["<a/>"])
+    plan = D.new_records(batch, spark.createDataFrame([], D.SEEN).drop("batch_id"))._jdf.queryExecution().analyzed().toString()
+    assert 0 <= plan.index("Deduplicate") < plan.index("Join")
