@@ -125,3 +125,14 @@ def test_both_ways_of_writing_xml_agree(spark):
         assert reason == row.reason, text
         if value is not None:
             assert canon(value) == canon(row.value), text
+
+
+def test_nesting_is_measured_once_for_each_text(spark):
+    assert str(J.parse_object("value")).count("aggregate(") == 1
+
+
+def test_every_key_must_be_a_name(spark):
+    many = ",".join(f'"k{i}":"a \\\\\\"x y\\\": é"' for i in range(20_000))
+    texts = ["{" + many + "}", "{" + many + ',"a b":1}', '{"a":"b c","d:e":["f g"]}', '{"a":{"":1}}', '{"a":{"1b":1}}']
+    reasons = [r[0] for r in spark.createDataFrame([(t,) for t in texts], "norm string").select(J.xml_unsafe_reason(F.col("norm"))).collect()]
+    assert reasons == [None, "key is not an XML name", None, "key is not an XML name", "key is not an XML name"]
